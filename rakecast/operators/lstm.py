@@ -1,0 +1,226 @@
+"""A stacked LSTM forecaster in NumPy, trained for many stations at once.
+
+The network maps ``lookback`` days of feature vectors to ``horizon`` future
+totals: LSTM layers with ReLU cell and output activations and sigmoid gates
+(every layer but the last returns its whole sequence), then a linear layer on
+the last hidden state. It is fitted to mean squared error with Adam.
+
+A *stack* holds the independent networks of several stations, with a leading
+station axis on every parameter. Each station has its own initialisation,
+sample shuffling and optimiser state drawn from its own random generator, so a
+station's result does not depend on which other stations share the stack; the
+stack only amortises Python overhead over batched matrix products.
+
+References: Hochreiter and Schmidhuber (1997), Gers et al. (2000) for the
+forget gate, Kingma and Ba (2015) for Adam.
+"""
+
+from __future__ import annotations
+
+import io
+import json
+import zlib
+from dataclasses import asdict, dataclass
+
+import numpy as np
+
+FEATURES = ("total", "close", "max_total", "min_total")
+
+
+@dataclass(frozen=True)
+class NetSpec:
+    """Layer sizes and training settings of a forecaster."""
+
+    units: tuple[int, ...] = (200, 250, 300, 350, 400)
+    horizon: int = 5
+    lookback: int = 5
+    n_features: int = 4
+    epochs: int = 200
+    batch_size: int = 6
+    learning_rate: float = 0.001
+
+    def name(self) -> str:
+        return (f"lstm={'-'.join(map(str, self.units))};relu;dense={self.horizon};lookback={self.lookback};"
+                f"features={','.join(FEATURES[:self.n_features])};epochs={self.epochs};batch={self.batch_size};"
+                f"adam={self.learning_rate};loss=mse")
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @staticmethod
+    def from_json(text: str) -> "NetSpec":
+        d = json.loads(text)
+        d["units"] = tuple(d["units"])
+        return NetSpec(**d)
+
+
+# The original network: five ReLU LSTM layers of 200 to 400 units, five outputs,
+# 200 epochs in batches of 6 (about 7 TFLOP of training per station).
+REFERENCE = NetSpec()
+# The same design at a size that trains in seconds per station, for routine runs.
+COMPACT = NetSpec(units=(16, 16), epochs=10)
+PRESETS = {"reference": REFERENCE, "compact": COMPACT}
+
+
+def station_seed(station: str, seed: int = 0) -> int:
+    """A stable seed per station (independent of Python's hash randomisation)."""
+    return (zlib.crc32(station.encode("utf-8")) ^ (seed * 0x9E3779B1)) & 0x7FFFFFFF
+
+
+def _sigmoid(z):
+    return 1.0 / (1.0 + np.exp(-np.clip(z, -60.0, 60.0)))
+
+
+class Stack:
+    """Parameters of ``S`` independent networks, each array shaped ``(S, ...)``."""
+
+    def __init__(self, spec: NetSpec, params: dict[str, np.ndarray]):
+        self.spec = spec
+        self.p = params
+
+    @staticmethod
+    def init(spec: NetSpec, rngs: list[np.random.Generator]) -> "Stack":
+        p: dict[str, list[np.ndarray]] = {}
+        for rng in rngs:
+            d_in = spec.n_features
+            for li, h in enumerate(spec.units):
+                lim = np.sqrt(6.0 / (d_in + 4 * h))
+                p.setdefault(f"W{li}", []).append(rng.uniform(-lim, lim, (d_in, 4 * h)))
+                q, r = np.linalg.qr(rng.standard_normal((4 * h, h)))
+                q = q * np.sign(np.diag(r))
+                p.setdefault(f"U{li}", []).append(q.T)
+                b = np.zeros(4 * h)
+                b[h:2 * h] = 1.0  # forget gate starts open
+                p.setdefault(f"b{li}", []).append(b)
+                d_in = h
+            lim = np.sqrt(6.0 / (d_in + spec.horizon))
+            p.setdefault("Wd", []).append(rng.uniform(-lim, lim, (d_in, spec.horizon)))
+            p.setdefault("bd", []).append(np.zeros(spec.horizon))
+        return Stack(spec, {k: np.stack(v) for k, v in p.items()})
+
+    def forward(self, x: np.ndarray, keep: bool = False):
+        """``x``: (S, B, T, F) -> (S, B, horizon); with ``keep`` also the caches for backprop."""
+        caches = []
+        seq = x
+        for li, h in enumerate(self.spec.units):
+            W, U, b = self.p[f"W{li}"], self.p[f"U{li}"], self.p[f"b{li}"]
+            S, B, T, D = seq.shape
+            xw = np.matmul(seq.reshape(S, B * T, D), W).reshape(S, B, T, 4 * h) + b[:, None, None, :]
+            hs = np.zeros((S, B, T, h))
+            hprev = np.zeros((S, B, h))
+            cprev = np.zeros((S, B, h))
+            steps = []
+            for t in range(T):
+                z = xw[:, :, t] + np.matmul(hprev, U)
+                i, f = _sigmoid(z[..., :h]), _sigmoid(z[..., h:2 * h])
+                g, o = np.maximum(z[..., 2 * h:3 * h], 0.0), _sigmoid(z[..., 3 * h:])
+                c = f * cprev + i * g
+                rc = np.maximum(c, 0.0)
+                hcur = o * rc
+                if keep:
+                    steps.append((i, f, g, o, c, cprev, hprev, z[..., 2 * h:3 * h]))
+                hs[:, :, t] = hcur
+                hprev, cprev = hcur, c
+            if keep:
+                caches.append((seq, steps))
+            seq = hs
+        last = seq[:, :, -1]
+        out = np.matmul(last, self.p["Wd"]) + self.p["bd"][:, None, :]
+        return (out, caches, last) if keep else out
+
+    def gradients(self, x: np.ndarray, y: np.ndarray):
+        """Per-station mean squared error and its gradients for a batch."""
+        out, caches, last = self.forward(x, keep=True)
+        S, B, K = out.shape
+        diff = out - y
+        loss = np.mean(diff * diff, axis=(1, 2))
+        dout = 2.0 * diff / (B * K)
+        g = {"Wd": np.matmul(last.transpose(0, 2, 1), dout), "bd": dout.sum(axis=1)}
+        dh_seq = None
+        dlast = np.matmul(dout, self.p["Wd"].transpose(0, 2, 1))
+        for li in range(len(self.spec.units) - 1, -1, -1):
+            h = self.spec.units[li]
+            W, U = self.p[f"W{li}"], self.p[f"U{li}"]
+            seq, steps = caches[li]
+            T = seq.shape[2]
+            if dh_seq is None:
+                dh_seq = np.zeros((S, B, T, h))
+                dh_seq[:, :, -1] = dlast
+            dW, dU, db = np.zeros_like(W), np.zeros_like(U), np.zeros((S, 4 * h))
+            dx = np.zeros_like(seq)
+            dh_next = np.zeros((S, B, h))
+            dc_next = np.zeros((S, B, h))
+            for t in range(T - 1, -1, -1):
+                i, f, gg, o, c, cprev, hprev, zg = steps[t]
+                dh = dh_seq[:, :, t] + dh_next
+                rc = np.maximum(c, 0.0)
+                do = dh * rc
+                dc = dh * o * (c > 0) + dc_next
+                dz = np.concatenate([dc * gg * i * (1 - i), dc * cprev * f * (1 - f),
+                                     dc * i * (zg > 0), do * o * (1 - o)], axis=-1)
+                dc_next = dc * f
+                dW += np.matmul(seq[:, :, t].transpose(0, 2, 1), dz)
+                dU += np.matmul(hprev.transpose(0, 2, 1), dz)
+                db += dz.sum(axis=1)
+                dx[:, :, t] = np.matmul(dz, W.transpose(0, 2, 1))
+                dh_next = np.matmul(dz, U.transpose(0, 2, 1))
+            g[f"W{li}"], g[f"U{li}"], g[f"b{li}"] = dW, dU, db
+            dh_seq = dx
+        return loss, g
+
+    def station(self, s: int) -> dict[str, np.ndarray]:
+        return {k: v[s] for k, v in self.p.items()}
+
+    @staticmethod
+    def of(spec: NetSpec, params: list[dict[str, np.ndarray]]) -> "Stack":
+        return Stack(spec, {k: np.stack([p[k] for p in params]) for k in params[0]})
+
+
+def fit_stack(spec: NetSpec, x: np.ndarray, y: np.ndarray, seeds: list[int]) -> tuple[Stack, np.ndarray]:
+    """Fit one network per station. ``x``: (S, N, T, F), ``y``: (S, N, horizon).
+
+    Returns the fitted stack and, per station, the mean training loss of the
+    final epoch (NaN where training diverged).
+    """
+    S, N = x.shape[0], x.shape[1]
+    rngs = [np.random.default_rng(sd) for sd in seeds]
+    stack = Stack.init(spec, rngs)
+    m = {k: np.zeros_like(v) for k, v in stack.p.items()}
+    v2 = {k: np.zeros_like(v) for k, v in stack.p.items()}
+    b1, b2, eps, lr = 0.9, 0.999, 1e-7, spec.learning_rate
+    step = 0
+    rows = np.arange(S)[:, None]
+    epoch_loss = np.full(S, np.nan)
+    for _ in range(spec.epochs):
+        order = np.stack([rng.permutation(N) for rng in rngs])
+        total = np.zeros(S)
+        for start in range(0, N, spec.batch_size):
+            idx = order[:, start:start + spec.batch_size]
+            loss, g = stack.gradients(x[rows, idx], y[rows, idx])
+            total += loss * idx.shape[1]
+            step += 1
+            c1, c2 = 1 - b1 ** step, 1 - b2 ** step
+            for k in stack.p:
+                m[k] = b1 * m[k] + (1 - b1) * g[k]
+                v2[k] = b2 * v2[k] + (1 - b2) * g[k] * g[k]
+                stack.p[k] = stack.p[k] - lr * (m[k] / c1) / (np.sqrt(v2[k] / c2) + eps)
+        epoch_loss = total / max(N, 1)
+    return stack, epoch_loss
+
+
+def predict(spec: NetSpec, params: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    """Forecast for one station: ``x`` (B, T, F) -> (B, horizon)."""
+    return Stack.of(spec, [params]).forward(x[None])[0]
+
+
+def dump_weights(spec: NetSpec, params: dict[str, np.ndarray]) -> bytes:
+    """Everything needed to forecast: the spec and the parameters, as ``.npz`` bytes."""
+    buf = io.BytesIO()
+    np.savez(buf, spec=np.array(spec.to_json()), **{k: v.astype(np.float64) for k, v in params.items()})
+    return buf.getvalue()
+
+
+def load_weights(blob: bytes) -> tuple[NetSpec, dict[str, np.ndarray]]:
+    with np.load(io.BytesIO(bytes(blob)), allow_pickle=False) as z:
+        spec = NetSpec.from_json(str(z["spec"]))
+        return spec, {k: z[k] for k in z.files if k != "spec"}

@@ -1,0 +1,98 @@
+"""Fitting and applying one forecasting network per station as Spark jobs.
+
+Fitting: samples are hash-bucketed by station into groups of a bounded number
+of stations (and equal sample counts), repartitioned to exactly one bucket per
+task so adaptive execution cannot fold all fits into one task, and each bucket
+is fitted in ``applyInPandas``. One model row per station comes back; nothing is
+collected to the driver.
+
+Forecasting: the latest input windows are cogrouped with the model rows on
+``station``; each group holds one station's window and model, so the large
+weight blobs are never broadcast or joined onto other rows.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rakecast import schemas
+from rakecast.operators import lstm
+from rakecast.session import ship_package
+
+STATIONS_PER_BUCKET = 32
+
+
+def _fit_bucket(spec: lstm.NetSpec, floor: bool, seed: int):
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["station", "day"])
+        stations = list(pdf["station"].drop_duplicates())
+        x = np.stack([np.stack([np.stack(step) for step in xs]) for xs in
+                      (pdf.loc[pdf["station"] == s, "x"] for s in stations)]).astype(np.float64)
+        y = np.stack([np.stack(list(pdf.loc[pdf["station"] == s, "y"])) for s in stations]).astype(np.float64)
+        seeds = [lstm.station_seed(s, seed) for s in stations]
+        with np.errstate(all="ignore"):
+            stack, loss = lstm.fit_stack(spec, x, y, seeds)
+        return pd.DataFrame({
+            "station": stations,
+            "spec": spec.name(),
+            "floor": floor,
+            "n_samples": [int(x.shape[1])] * len(stations),
+            "loss": [float(v) if np.isfinite(v) else None for v in loss],
+            "weights": [lstm.dump_weights(spec, stack.station(i)) for i in range(len(stations))],
+        })
+    return fit
+
+
+def fit_models(samples: DataFrame, spec: lstm.NetSpec = lstm.COMPACT, floor: bool = False, seed: int = 0,
+               stations_per_bucket: int = STATIONS_PER_BUCKET) -> DataFrame:
+    """Fit an independent network per station on ``(station, day, x, y)`` samples.
+
+    Returns the model table: station, spec, floor, n_samples, loss (null if not
+    finite) and weights. A station's group is its samples (bounded by the days
+    of its series); a bucket holds at most ``stations_per_bucket`` stations in
+    expectation.
+    """
+    ship_package(samples.sparkSession)
+    counts = samples.groupBy("station").agg(F.count(F.lit(1)).alias("_n"))
+    n_stations = counts.count()
+    n_buckets = max(1, math.ceil(n_stations / stations_per_bucket))
+    bucket = F.pmod(F.xxhash64("station"), F.lit(n_buckets))
+    keyed = (samples.join(counts, "station")
+             .withColumn("_bucket", bucket)
+             .repartition(n_buckets, "_bucket", "_n"))
+    return (keyed.select("_bucket", "_n", "station", "day", "x", "y")
+            .groupBy("_bucket", "_n")
+            .applyInPandas(_fit_bucket(spec, floor, seed), schemas.MODELS))
+
+
+def _forecast_group(horizon: int):
+    def run(windows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+        if windows.empty:
+            return pd.DataFrame({"station": [], "yhat": []})
+        station = windows["station"].iloc[0]
+        if models.empty:
+            return pd.DataFrame({"station": [station], "yhat": [None]})
+        spec, params = lstm.load_weights(models["weights"].iloc[0])
+        x = np.stack([np.stack(step) for step in windows["x"].iloc[0]]).astype(np.float64)
+        with np.errstate(all="ignore"):
+            yhat = lstm.predict(spec, params, x[None])[0]
+        return pd.DataFrame({"station": [station], "yhat": [[float(v) for v in yhat]]})
+    return run
+
+
+def forecast(windows: DataFrame, models: DataFrame, horizon: int = 5) -> DataFrame:
+    """Forecast ``horizon`` days per station with its own model; no model gives a null forecast.
+
+    ``windows``: one ``(station, x)`` row per station. Only the models of those
+    stations are read (a semi join), then cogrouped with the windows.
+    """
+    ship_package(windows.sparkSession)
+    needed = models.join(windows.select("station").distinct(), "station", "left_semi")
+    return (windows.select("station", "x").groupBy("station")
+            .cogroup(needed.select("station", "weights").groupBy("station"))
+            .applyInPandas(_forecast_group(horizon), schemas.FORECASTS))

@@ -102,3 +102,26 @@ def checkpoint_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame
     path = new_folder(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark`` (once per session).
+
+    Equivalent to ``--py-files``: the package is zipped on the driver and added
+    to the session, which distributes it to every executor.
+    """
+    import zipfile
+
+    flag = "spark.rakecast.shipped"
+    if spark.conf.get(flag, "false") == "true":
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="rakecast-pkg-"), "rakecast.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, names in os.walk(root):
+            for n in names:
+                if n.endswith(".py"):
+                    full = os.path.join(folder, n)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(flag, "true")

@@ -1,0 +1,39 @@
+"""The model table: one row per station, stored as Parquet.
+
+Weight blobs can be large (about 14 MB per station for the original network),
+so the table is written with small row groups and read with small Arrow
+batches, and it is never broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rakecast import schemas
+
+
+def save_models(models: DataFrame, path: str) -> str:
+    """Write the model table, replacing any table at ``path``."""
+    (models.select(*schemas.MODEL_COLUMNS).write.mode("overwrite")
+     .option("parquet.block.size", 16 * 1024 * 1024).parquet(path))
+    return path
+
+
+def load_models(spark: SparkSession, path: str, stations: DataFrame | None = None) -> DataFrame:
+    """Read the model table, restricted to ``stations`` (a table with a ``station`` column) if given."""
+    models = spark.read.schema(schemas.MODELS).parquet(path)
+    if stations is not None:
+        models = models.join(stations.select("station").distinct(), "station", "left_semi")
+    return models
+
+
+def merge_models(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Replace the rows of the stations in ``new``; keep every other row of ``old`` unchanged."""
+    kept = old.join(new.select("station"), "station", "left_anti")
+    return kept.select(*schemas.MODEL_COLUMNS).unionByName(new.select(*schemas.MODEL_COLUMNS))
+
+
+def usable(models: DataFrame, floor: bool | None) -> DataFrame:
+    """Models trained on the given backlog variant (all models when ``floor`` is None)."""
+    return models if floor is None else models.where(F.col("floor") == F.lit(floor))
