@@ -129,7 +129,7 @@ def stations_without_model(spark: SparkSession, data_dir: str, run_date=RUN_DATE
 
 _CEMT = sql.cemt_rows_sql(EXTRACT_DEMAND_SQL)
 _TRAIN = fj.FEATURES_TRAINING_WINDOW_SQL
-_RECENT = sql.features_sql(_CEMT, "2020-11-21", "2020-11-30", floor=True)
+RECENT_FEATURES_SQL = sql.features_sql(_CEMT, "2020-11-21", "2020-11-30", floor=True)
 
 FEATURE_VECTORS_SQL = f"""
 SELECT station, day, [CAST(total AS DOUBLE), CAST(close AS DOUBLE), CAST(max_total AS DOUBLE),
@@ -186,7 +186,7 @@ UNION ALL
 SELECT station, day, 'test', total, close, max_total, min_total FROM f WHERE r <= 5"""
 
 LATEST_MODEL_INPUT_SQL = f"""
-WITH v AS ({_vec_sql(_RECENT)})
+WITH v AS ({_vec_sql(RECENT_FEATURES_SQL)})
 SELECT station, list(vec ORDER BY day) AS x FROM v WHERE i >= n - 5 GROUP BY station"""
 
 LAST_DAYS_PER_STATION_SQL = f"""
@@ -213,7 +213,7 @@ SELECT station, COUNT(*) AS n_days, COUNT(*) FILTER (WHERE demand > 0 OR met > 0
        COUNT(*) FILTER (WHERE total = 0) AS zero_total_days
 FROM ({_TRAIN}) f GROUP BY station"""
 
-ACTUAL_TOTAL_SQL = f"SELECT station, total AS actual FROM ({_RECENT}) f WHERE day = DATE '2020-11-30'"
+ACTUAL_TOTAL_SQL = f"SELECT station, total AS actual FROM ({RECENT_FEATURES_SQL}) f WHERE day = DATE '2020-11-30'"
 
 ACTUAL_TOTAL_LITERAL_WINDOW_SQL = f"""
 SELECT station, MAX(CASE WHEN day = DATE '2020-08-10' THEN total END) AS actual,
@@ -221,7 +221,7 @@ SELECT station, MAX(CASE WHEN day = DATE '2020-08-10' THEN total END) AS actual,
 FROM ({sql.features_sql(_CEMT, LITERAL_START, LITERAL_END, floor=True)}) f GROUP BY station"""
 
 STATIONS_WITHOUT_MODEL_SQL = f"""
-WITH need AS (SELECT DISTINCT station FROM ({_RECENT}) f),
+WITH need AS (SELECT DISTINCT station FROM ({RECENT_FEATURES_SQL}) f),
 trained AS (SELECT station FROM ({_TRAIN}) t GROUP BY station HAVING COUNT(*) >= 10),
 recent AS (SELECT station, COUNT(*) AS n FROM ({_CEMT}) r
            WHERE raised_at >= TIMESTAMP '2020-11-21' AND raised_at < TIMESTAMP '2020-12-01' GROUP BY station)
