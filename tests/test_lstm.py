@@ -1,0 +1,66 @@
+"""The NumPy forecaster: gradients, learning, repeatability, independence and storage."""
+
+import numpy as np
+
+from rakecast.operators import lstm
+
+TINY = lstm.NetSpec(units=(3, 4), horizon=2, lookback=3, n_features=2, epochs=1, batch_size=2)
+
+
+def test_gradients_match_finite_differences():
+    st = lstm.Stack.init(TINY, [np.random.default_rng(1), np.random.default_rng(2)])
+    rng = np.random.default_rng(0)
+    x, y = rng.normal(size=(2, 4, 3, 2)), rng.normal(size=(2, 4, 2))
+    _, g = st.gradients(x, y)
+    for k, v in st.p.items():
+        for _ in range(4):
+            idx = tuple(int(rng.integers(0, d)) for d in v.shape)
+            old, e = v[idx], 1e-6
+            v[idx] = old + e
+            lp, _ = st.gradients(x, y)
+            v[idx] = old - e
+            lm, _ = st.gradients(x, y)
+            v[idx] = old
+            num = (lp[idx[0]] - lm[idx[0]]) / (2 * e)
+            assert abs(num - g[k][idx]) <= 1e-4 * max(1.0, abs(num))
+
+
+def _learnable(n=120):
+    rng = np.random.default_rng(3)
+    x = np.abs(rng.normal(size=(1, n, 5, 4)))
+    return x, np.repeat(x[:, :, -1:, 0], 5, axis=2)
+
+
+def test_loss_falls_on_a_learnable_series():
+    x, y = _learnable()
+    _, first = lstm.fit_stack(lstm.NetSpec(units=(8,), epochs=1), x, y, [0])
+    _, later = lstm.fit_stack(lstm.NetSpec(units=(8,), epochs=40), x, y, [0])
+    assert later[0] < first[0] / 5
+
+
+def test_repeatable_from_a_seed_and_independent_of_stack_mates():
+    x, y = _learnable(30)
+    spec = lstm.NetSpec(units=(4, 4), epochs=3)
+    alone, loss_alone = lstm.fit_stack(spec, x, y, [11])
+    again, _ = lstm.fit_stack(spec, x, y, [11])
+    other = np.random.default_rng(5).normal(size=x.shape) * 100
+    both, loss_both = lstm.fit_stack(spec, np.concatenate([x, other]), np.concatenate([y, y * 3]), [11, 12])
+    for k in alone.p:
+        assert np.array_equal(alone.p[k], again.p[k])
+        assert np.allclose(alone.p[k][0], both.p[k][0])
+    assert np.isclose(loss_alone[0], loss_both[0])
+
+
+def test_weights_round_trip():
+    x, y = _learnable(20)
+    spec = lstm.NetSpec(units=(4,), epochs=2)
+    st, _ = lstm.fit_stack(spec, x, y, [1])
+    params = st.station(0)
+    spec2, params2 = lstm.load_weights(lstm.dump_weights(spec, params))
+    assert spec2 == spec
+    assert np.array_equal(lstm.predict(spec, params, x[0, :3]), lstm.predict(spec2, params2, x[0, :3]))
+
+
+def test_reference_preset_size():
+    params = lstm.Stack.init(lstm.REFERENCE, [np.random.default_rng(0)]).p
+    assert sum(v.size for v in params.values()) == 3_391_205

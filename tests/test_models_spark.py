@@ -1,0 +1,50 @@
+"""Fitting per-station models as a Spark job and forecasting with them."""
+
+import datetime as dt
+
+import numpy as np
+
+from rakecast import schemas
+from rakecast.operators import lstm
+from rakecast.operators import models as md
+from rakecast.sources import model_store
+
+SPEC = lstm.NetSpec(units=(4,), epochs=2)
+
+
+def _samples(spark, stations, n=12):
+    rng = np.random.default_rng(0)
+    rows = []
+    for s in stations:
+        for i in range(n):
+            x = rng.uniform(0, 10, size=(5, 4)).tolist()
+            rows.append((s, dt.date(2019, 1, 6) + dt.timedelta(days=i), x, [float(v) for v in x[-1][:1] * 5]))
+    return spark.createDataFrame(rows, schemas.SAMPLES)
+
+
+def test_fit_and_forecast(spark, tmp_path):
+    samples = _samples(spark, ["A", "B", "C/D"])
+    models = md.fit_models(samples, SPEC, floor=False, stations_per_bucket=2)
+    path = str(tmp_path / "models")
+    model_store.save_models(models, path)
+    stored = model_store.load_models(spark, path)
+    rows = {r.station: r for r in stored.collect()}
+    assert set(rows) == {"A", "B", "C/D"}
+    assert all(r.n_samples == 12 and r.floor is False and r.spec == SPEC.name() for r in rows.values())
+    windows = spark.createDataFrame([("A", [[1.0, 2.0, 3.0, 4.0]] * 5), ("Z", [[1.0, 2.0, 3.0, 4.0]] * 5)],
+                                    "station string, x array<array<double>>")
+    out = {r.station: r.yhat for r in md.forecast(windows, stored).collect()}
+    assert out["Z"] is None
+    spec, params = lstm.load_weights(rows["A"].weights)
+    expected = lstm.predict(spec, params, np.array([[[1.0, 2.0, 3.0, 4.0]] * 5]))[0]
+    assert np.allclose(out["A"], expected)
+    again = {r.station: r.yhat for r in md.forecast(windows.where("station = 'A'"), stored).collect()}
+    assert np.allclose(again["A"], out["A"])
+
+
+def test_merge_keeps_other_rows(spark):
+    old = spark.createDataFrame([("A", "s", False, 1, 1.0, b"a"), ("B", "s", False, 1, 2.0, b"b")], schemas.MODELS)
+    new = spark.createDataFrame([("B", "t", False, 2, None, b"bb"), ("C", "t", False, 2, 3.0, b"c")], schemas.MODELS)
+    merged = {r.station: r for r in model_store.merge_models(old, new).collect()}
+    assert merged["A"].weights == bytearray(b"a") and merged["B"].weights == bytearray(b"bb")
+    assert set(merged) == {"A", "B", "C"}
