@@ -68,35 +68,56 @@ def station_seed(station: str, seed: int = 0) -> int:
 
 
 def _sigmoid(z):
-    return 1.0 / (1.0 + np.exp(-np.clip(z, -60.0, 60.0)))
+    return 0.5 * np.tanh(0.5 * z) + 0.5
+
+
+def _layout(spec: NetSpec) -> list[tuple[str, tuple[int, ...]]]:
+    shapes, d_in = [], spec.n_features
+    for li, h in enumerate(spec.units):
+        shapes += [(f"W{li}", (d_in, 4 * h)), (f"U{li}", (h, 4 * h)), (f"b{li}", (4 * h,))]
+        d_in = h
+    return shapes + [("Wd", (d_in, spec.horizon)), ("bd", (spec.horizon,))]
+
+
+def _views(flat: np.ndarray, spec: NetSpec) -> dict[str, np.ndarray]:
+    """Named views into a flat ``(S, P)`` parameter buffer."""
+    out, at = {}, 0
+    for name, shape in _layout(spec):
+        size = int(np.prod(shape))
+        out[name] = flat[:, at:at + size].reshape((flat.shape[0],) + shape)
+        at += size
+    return out
 
 
 class Stack:
-    """Parameters of ``S`` independent networks, each array shaped ``(S, ...)``."""
+    """Parameters of ``S`` independent networks, each array shaped ``(S, ...)``.
 
-    def __init__(self, spec: NetSpec, params: dict[str, np.ndarray]):
+    Gate blocks of every layer are ordered input, forget, output (sigmoid) and
+    cell candidate (ReLU). All parameters are views into one flat buffer, so an
+    optimiser step is a handful of array operations.
+    """
+
+    def __init__(self, spec: NetSpec, flat: np.ndarray):
         self.spec = spec
-        self.p = params
+        self.flat = flat
+        self.p = _views(flat, spec)
 
     @staticmethod
     def init(spec: NetSpec, rngs: list[np.random.Generator]) -> "Stack":
-        p: dict[str, list[np.ndarray]] = {}
-        for rng in rngs:
+        size = sum(int(np.prod(shape)) for _, shape in _layout(spec))
+        stack = Stack(spec, np.zeros((len(rngs), size)))
+        for s, rng in enumerate(rngs):
             d_in = spec.n_features
             for li, h in enumerate(spec.units):
                 lim = np.sqrt(6.0 / (d_in + 4 * h))
-                p.setdefault(f"W{li}", []).append(rng.uniform(-lim, lim, (d_in, 4 * h)))
+                stack.p[f"W{li}"][s] = rng.uniform(-lim, lim, (d_in, 4 * h))
                 q, r = np.linalg.qr(rng.standard_normal((4 * h, h)))
-                q = q * np.sign(np.diag(r))
-                p.setdefault(f"U{li}", []).append(q.T)
-                b = np.zeros(4 * h)
-                b[h:2 * h] = 1.0  # forget gate starts open
-                p.setdefault(f"b{li}", []).append(b)
+                stack.p[f"U{li}"][s] = (q * np.sign(np.diag(r))).T
+                stack.p[f"b{li}"][s, h:2 * h] = 1.0  # forget gate starts open
                 d_in = h
             lim = np.sqrt(6.0 / (d_in + spec.horizon))
-            p.setdefault("Wd", []).append(rng.uniform(-lim, lim, (d_in, spec.horizon)))
-            p.setdefault("bd", []).append(np.zeros(spec.horizon))
-        return Stack(spec, {k: np.stack(v) for k, v in p.items()})
+            stack.p["Wd"][s] = rng.uniform(-lim, lim, (d_in, spec.horizon))
+        return stack
 
     def forward(self, x: np.ndarray, keep: bool = False):
         """``x``: (S, B, T, F) -> (S, B, horizon); with ``keep`` also the caches for backprop."""
@@ -112,68 +133,79 @@ class Stack:
             steps = []
             for t in range(T):
                 z = xw[:, :, t] + np.matmul(hprev, U)
-                i, f = _sigmoid(z[..., :h]), _sigmoid(z[..., h:2 * h])
-                g, o = np.maximum(z[..., 2 * h:3 * h], 0.0), _sigmoid(z[..., 3 * h:])
-                c = f * cprev + i * g
+                sig = _sigmoid(z[..., :3 * h])
+                g = np.maximum(z[..., 3 * h:], 0.0)
+                c = sig[..., h:2 * h] * cprev + sig[..., :h] * g
                 rc = np.maximum(c, 0.0)
-                hcur = o * rc
+                hcur = sig[..., 2 * h:] * rc
                 if keep:
-                    steps.append((i, f, g, o, c, cprev, hprev, z[..., 2 * h:3 * h]))
+                    steps.append((sig, g, c > 0, rc, cprev))
                 hs[:, :, t] = hcur
                 hprev, cprev = hcur, c
             if keep:
-                caches.append((seq, steps))
+                caches.append((seq, hs, steps))
             seq = hs
         last = seq[:, :, -1]
         out = np.matmul(last, self.p["Wd"]) + self.p["bd"][:, None, :]
         return (out, caches, last) if keep else out
 
     def gradients(self, x: np.ndarray, y: np.ndarray):
-        """Per-station mean squared error and its gradients for a batch."""
+        """Per-station mean squared error and the flat ``(S, P)`` gradient for a batch."""
         out, caches, last = self.forward(x, keep=True)
         S, B, K = out.shape
         diff = out - y
         loss = np.mean(diff * diff, axis=(1, 2))
         dout = 2.0 * diff / (B * K)
-        g = {"Wd": np.matmul(last.transpose(0, 2, 1), dout), "bd": dout.sum(axis=1)}
+        gflat = np.zeros_like(self.flat)
+        g = _views(gflat, self.spec)
+        g["Wd"][...] = np.matmul(last.transpose(0, 2, 1), dout)
+        g["bd"][...] = dout.sum(axis=1)
         dh_seq = None
         dlast = np.matmul(dout, self.p["Wd"].transpose(0, 2, 1))
         for li in range(len(self.spec.units) - 1, -1, -1):
             h = self.spec.units[li]
             W, U = self.p[f"W{li}"], self.p[f"U{li}"]
-            seq, steps = caches[li]
-            T = seq.shape[2]
+            seq, hs, steps = caches[li]
+            T, D = seq.shape[2], seq.shape[3]
             if dh_seq is None:
                 dh_seq = np.zeros((S, B, T, h))
                 dh_seq[:, :, -1] = dlast
-            dW, dU, db = np.zeros_like(W), np.zeros_like(U), np.zeros((S, 4 * h))
-            dx = np.zeros_like(seq)
+            dz_all = np.empty((S, B, T, 4 * h))
             dh_next = np.zeros((S, B, h))
             dc_next = np.zeros((S, B, h))
+            Ut = U.transpose(0, 2, 1)
             for t in range(T - 1, -1, -1):
-                i, f, gg, o, c, cprev, hprev, zg = steps[t]
+                sig, gg, pos, rc, cprev = steps[t]
                 dh = dh_seq[:, :, t] + dh_next
-                rc = np.maximum(c, 0.0)
-                do = dh * rc
-                dc = dh * o * (c > 0) + dc_next
-                dz = np.concatenate([dc * gg * i * (1 - i), dc * cprev * f * (1 - f),
-                                     dc * i * (zg > 0), do * o * (1 - o)], axis=-1)
-                dc_next = dc * f
-                dW += np.matmul(seq[:, :, t].transpose(0, 2, 1), dz)
-                dU += np.matmul(hprev.transpose(0, 2, 1), dz)
-                db += dz.sum(axis=1)
-                dx[:, :, t] = np.matmul(dz, W.transpose(0, 2, 1))
-                dh_next = np.matmul(dz, U.transpose(0, 2, 1))
-            g[f"W{li}"], g[f"U{li}"], g[f"b{li}"] = dW, dU, db
-            dh_seq = dx
-        return loss, g
+                dc = dh * sig[..., 2 * h:] * pos + dc_next
+                dz = dz_all[:, :, t]
+                dz[..., :h] = dc * gg
+                dz[..., h:2 * h] = dc * cprev
+                dz[..., 2 * h:3 * h] = dh * rc
+                dz[..., :3 * h] *= sig * (1.0 - sig)
+                dz[..., 3 * h:] = dc * sig[..., :h] * (gg > 0)
+                dc_next = dc * sig[..., h:2 * h]
+                dh_next = np.matmul(dz, Ut)
+            flat_dz = dz_all.reshape(S, B * T, 4 * h)
+            g[f"W{li}"][...] = np.matmul(seq.reshape(S, B * T, D).transpose(0, 2, 1), flat_dz)
+            hprev_all = np.concatenate([np.zeros((S, B, 1, h)), hs[:, :, :-1]], axis=2)
+            g[f"U{li}"][...] = np.matmul(hprev_all.reshape(S, B * T, h).transpose(0, 2, 1), flat_dz)
+            g[f"b{li}"][...] = flat_dz.sum(axis=1)
+            dh_seq = np.matmul(flat_dz, W.transpose(0, 2, 1)).reshape(S, B, T, D)
+        return loss, gflat
+
+    def named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        """Named views into a flat buffer shaped like this stack's, such as a gradient."""
+        return _views(flat, self.spec)
 
     def station(self, s: int) -> dict[str, np.ndarray]:
-        return {k: v[s] for k, v in self.p.items()}
+        return {k: v[s].copy() for k, v in self.p.items()}
 
     @staticmethod
     def of(spec: NetSpec, params: list[dict[str, np.ndarray]]) -> "Stack":
-        return Stack(spec, {k: np.stack([p[k] for p in params]) for k in params[0]})
+        flat = np.concatenate([np.stack([p[name] for p in params]).reshape(len(params), -1)
+                               for name, _ in _layout(spec)], axis=1)
+        return Stack(spec, flat)
 
 
 def fit_stack(spec: NetSpec, x: np.ndarray, y: np.ndarray, seeds: list[int]) -> tuple[Stack, np.ndarray]:
@@ -185,8 +217,8 @@ def fit_stack(spec: NetSpec, x: np.ndarray, y: np.ndarray, seeds: list[int]) ->
     S, N = x.shape[0], x.shape[1]
     rngs = [np.random.default_rng(sd) for sd in seeds]
     stack = Stack.init(spec, rngs)
-    m = {k: np.zeros_like(v) for k, v in stack.p.items()}
-    v2 = {k: np.zeros_like(v) for k, v in stack.p.items()}
+    m = np.zeros_like(stack.flat)
+    v2 = np.zeros_like(stack.flat)
     b1, b2, eps, lr = 0.9, 0.999, 1e-7, spec.learning_rate
     step = 0
     rows = np.arange(S)[:, None]
@@ -199,11 +231,11 @@ def fit_stack(spec: NetSpec, x: np.ndarray, y: np.ndarray, seeds: list[int]) ->
             loss, g = stack.gradients(x[rows, idx], y[rows, idx])
             total += loss * idx.shape[1]
             step += 1
-            c1, c2 = 1 - b1 ** step, 1 - b2 ** step
-            for k in stack.p:
-                m[k] = b1 * m[k] + (1 - b1) * g[k]
-                v2[k] = b2 * v2[k] + (1 - b2) * g[k] * g[k]
-                stack.p[k] = stack.p[k] - lr * (m[k] / c1) / (np.sqrt(v2[k] / c2) + eps)
+            m *= b1
+            m += (1 - b1) * g
+            v2 *= b2
+            v2 += (1 - b2) * (g * g)
+            stack.flat -= (lr / (1 - b1 ** step)) * m / (np.sqrt(v2 / (1 - b2 ** step)) + eps)
         epoch_loss = total / max(N, 1)
     return stack, epoch_loss
 

@@ -11,7 +11,8 @@ def test_gradients_match_finite_differences():
     st = lstm.Stack.init(TINY, [np.random.default_rng(1), np.random.default_rng(2)])
     rng = np.random.default_rng(0)
     x, y = rng.normal(size=(2, 4, 3, 2)), rng.normal(size=(2, 4, 2))
-    _, g = st.gradients(x, y)
+    _, flat = st.gradients(x, y)
+    g = st.named(flat)
     for k, v in st.p.items():
         for _ in range(4):
             idx = tuple(int(rng.integers(0, d)) for d in v.shape)
