@@ -103,9 +103,9 @@ class Stack:
         self.p = _views(flat, spec)
 
     @staticmethod
-    def init(spec: NetSpec, rngs: list[np.random.Generator]) -> "Stack":
+    def init(spec: NetSpec, rngs: list[np.random.Generator], dtype=np.float64) -> "Stack":
         size = sum(int(np.prod(shape)) for _, shape in _layout(spec))
-        stack = Stack(spec, np.zeros((len(rngs), size)))
+        stack = Stack(spec, np.zeros((len(rngs), size), dtype=dtype))
         for s, rng in enumerate(rngs):
             d_in = spec.n_features
             for li, h in enumerate(spec.units):
@@ -122,14 +122,15 @@ class Stack:
     def forward(self, x: np.ndarray, keep: bool = False):
         """``x``: (S, B, T, F) -> (S, B, horizon); with ``keep`` also the caches for backprop."""
         caches = []
-        seq = x
+        dt = self.flat.dtype
+        seq = x.astype(dt, copy=False)
         for li, h in enumerate(self.spec.units):
             W, U, b = self.p[f"W{li}"], self.p[f"U{li}"], self.p[f"b{li}"]
             S, B, T, D = seq.shape
             xw = np.matmul(seq.reshape(S, B * T, D), W).reshape(S, B, T, 4 * h) + b[:, None, None, :]
-            hs = np.zeros((S, B, T, h))
-            hprev = np.zeros((S, B, h))
-            cprev = np.zeros((S, B, h))
+            hs = np.zeros((S, B, T, h), dtype=dt)
+            hprev = np.zeros((S, B, h), dtype=dt)
+            cprev = np.zeros((S, B, h), dtype=dt)
             steps = []
             for t in range(T):
                 z = xw[:, :, t] + np.matmul(hprev, U)
@@ -153,7 +154,8 @@ class Stack:
         """Per-station mean squared error and the flat ``(S, P)`` gradient for a batch."""
         out, caches, last = self.forward(x, keep=True)
         S, B, K = out.shape
-        diff = out - y
+        dt = out.dtype
+        diff = out - y.astype(dt, copy=False)
         loss = np.mean(diff * diff, axis=(1, 2))
         dout = 2.0 * diff / (B * K)
         gflat = np.zeros_like(self.flat)
@@ -168,11 +170,11 @@ class Stack:
             seq, hs, steps = caches[li]
             T, D = seq.shape[2], seq.shape[3]
             if dh_seq is None:
-                dh_seq = np.zeros((S, B, T, h))
+                dh_seq = np.zeros((S, B, T, h), dtype=dt)
                 dh_seq[:, :, -1] = dlast
-            dz_all = np.empty((S, B, T, 4 * h))
-            dh_next = np.zeros((S, B, h))
-            dc_next = np.zeros((S, B, h))
+            dz_all = np.empty((S, B, T, 4 * h), dtype=dt)
+            dh_next = np.zeros((S, B, h), dtype=dt)
+            dc_next = np.zeros((S, B, h), dtype=dt)
             Ut = U.transpose(0, 2, 1)
             for t in range(T - 1, -1, -1):
                 sig, gg, pos, rc, cprev = steps[t]
@@ -188,7 +190,7 @@ class Stack:
                 dh_next = np.matmul(dz, Ut)
             flat_dz = dz_all.reshape(S, B * T, 4 * h)
             g[f"W{li}"][...] = np.matmul(seq.reshape(S, B * T, D).transpose(0, 2, 1), flat_dz)
-            hprev_all = np.concatenate([np.zeros((S, B, 1, h)), hs[:, :, :-1]], axis=2)
+            hprev_all = np.concatenate([np.zeros((S, B, 1, h), dtype=dt), hs[:, :, :-1]], axis=2)
             g[f"U{li}"][...] = np.matmul(hprev_all.reshape(S, B * T, h).transpose(0, 2, 1), flat_dz)
             g[f"b{li}"][...] = flat_dz.sum(axis=1)
             dh_seq = np.matmul(flat_dz, W.transpose(0, 2, 1)).reshape(S, B, T, D)
@@ -208,15 +210,20 @@ class Stack:
         return Stack(spec, flat)
 
 
-def fit_stack(spec: NetSpec, x: np.ndarray, y: np.ndarray, seeds: list[int]) -> tuple[Stack, np.ndarray]:
+def fit_stack(spec: NetSpec, x: np.ndarray, y: np.ndarray, seeds: list[int],
+              dtype=np.float32) -> tuple[Stack, np.ndarray]:
     """Fit one network per station. ``x``: (S, N, T, F), ``y``: (S, N, horizon).
 
+    Training runs in single precision by default, like common deep-learning
+    frameworks; ``dtype=np.float64`` gives double precision.
+
     Returns the fitted stack and, per station, the mean training loss of the
     final epoch (NaN where training diverged).
     """
     S, N = x.shape[0], x.shape[1]
+    x, y = x.astype(dtype, copy=False), y.astype(dtype, copy=False)
     rngs = [np.random.default_rng(sd) for sd in seeds]
-    stack = Stack.init(spec, rngs)
+    stack = Stack.init(spec, rngs, dtype)
     m = np.zeros_like(stack.flat)
     v2 = np.zeros_like(stack.flat)
     b1, b2, eps, lr = 0.9, 0.999, 1e-7, spec.learning_rate
@@ -248,7 +255,7 @@ def predict(spec: NetSpec, params: dict[str, np.ndarray], x: np.ndarray) -> np.n
 def dump_weights(spec: NetSpec, params: dict[str, np.ndarray]) -> bytes:
     """Everything needed to forecast: the spec and the parameters, as ``.npz`` bytes."""
     buf = io.BytesIO()
-    np.savez(buf, spec=np.array(spec.to_json()), **{k: v.astype(np.float64) for k, v in params.items()})
+    np.savez(buf, spec=np.array(spec.to_json()), **params)
     return buf.getvalue()
 
 
