@@ -58,3 +58,22 @@ def score_history(history: DataFrame, features: DataFrame) -> DataFrame:
     return h.join(f, KEY, "inner").select(
         "run_date", "station", "actual", F.col("t0").alias("predicted"),
         abs_pct_error(F.col("actual"), F.col("t0")).alias("ape"))
+
+
+def compare_accuracy(model: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Per station, the mean error of model forecasts next to that of a baseline.
+
+    Both inputs are report rows; each is summarised with ``error_summary`` and
+    the summaries are joined on station, keeping stations that either side
+    has. ``model_better`` is true where both means exist and the model's is
+    lower, false where both exist and it is not, and null otherwise.
+    """
+    m = error_summary(model).select("station", F.col("n_scored").alias("model_scored"),
+                                    F.col("mean_ape").alias("model_mape"))
+    b = error_summary(baseline).select("station", F.col("n_scored").alias("baseline_scored"),
+                                       F.col("mean_ape").alias("baseline_mape"))
+    out = m.join(b, "station", "full")
+    return out.select("station",
+                      F.coalesce("model_scored", F.lit(0)).alias("model_scored"), "model_mape",
+                      F.coalesce("baseline_scored", F.lit(0)).alias("baseline_scored"), "baseline_mape",
+                      (F.col("model_mape") < F.col("baseline_mape")).alias("model_better"))

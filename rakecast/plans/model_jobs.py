@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rakecast.functions.dates import as_date, run_window
 from rakecast.operators import backlog as bl
+from rakecast.operators import history as hi
 from rakecast.operators import lstm
 from rakecast.operators import models as md
 from rakecast.operators import report as rp
@@ -188,6 +189,20 @@ def backfill_forecast_runs(spark: SparkSession, data_dir: str, start=rj.BACKFILL
     return out.where(F.col("run_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
 
 
+def model_forecast_accuracy(spark: SparkSession, data_dir: str, start=rj.BACKFILL_START, end=rj.BACKFILL_END,
+                            spec: lstm.NetSpec = DEFAULT_SPEC) -> DataFrame:
+    """Does the model beat the last-value baseline? Per station, mean errors over a backfilled month.
+
+    Both backfills run over the same days from the same history; the first day
+    is left out of both because it scores a forecast from the history that
+    existed before the backfill, not one of the month's own.
+    """
+    after = F.col("run_date") > F.lit(as_date(start))
+    model = backfill_forecast_runs(spark, data_dir, start, end, spec).where(after)
+    naive = rj.backfill_naive_reports(spark, data_dir, start, end).where(after)
+    return hi.compare_accuracy(model, naive)
+
+
 def file_training_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Signed 2019 features from the valid rows of the flat demand file."""
     valid, _ = ingest(spark, tables.extract_file(spark, data_dir), out)
