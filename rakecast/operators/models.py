@@ -1,9 +1,10 @@
 """Fitting and applying one forecasting network per station as Spark jobs.
 
 Fitting: samples are hash-bucketed by station into groups of a bounded number
-of stations (and equal sample counts), repartitioned to exactly one bucket per
-task so adaptive execution cannot fold all fits into one task, and each bucket
-is fitted in ``applyInPandas``. One model row per station comes back; nothing is
+of stations (and equal sample counts), range-partitioned on the bucket number
+into as many tasks as buckets, so each task fits about one bucket and adaptive
+execution cannot fold all fits into one task, and each bucket is fitted in
+``applyInPandas``. One model row per station comes back; nothing is
 collected to the driver.
 
 Forecasting: the latest input windows are cogrouped with the model rows on
@@ -64,7 +65,7 @@ def fit_models(samples: DataFrame, spec: lstm.NetSpec = lstm.COMPACT, floor: boo
     bucket = F.pmod(F.xxhash64("station"), F.lit(n_buckets))
     keyed = (samples.join(counts, "station")
              .withColumn("_bucket", bucket)
-             .repartition(n_buckets, "_bucket", "_n"))
+             .repartitionByRange(n_buckets, "_bucket"))
     return (keyed.select("_bucket", "_n", "station", "day", "x", "y")
             .groupBy("_bucket", "_n")
             .applyInPandas(_fit_bucket(spec, floor, seed), schemas.MODELS))
