@@ -21,7 +21,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rakecast.operators.series import KEY, dense_daily_flows
+from rakecast.functions.dates import as_date
+from rakecast.operators.series import KEY, dense_daily_flows, densify
 
 DateLike = str | dt.date
 FEATURE_COLUMNS = ["demand", "met", "close", "total", "max_total", "min_total"]
@@ -92,3 +93,42 @@ def floored_and_signed(dense: DataFrame, keys: list[str] | None = None) -> DataF
     """Both backlogs side by side: ``close`` (floored) and ``signed_close``."""
     keys = keys or KEY
     return closing_backlog(closing_backlog(dense, True, keys, "close"), False, keys, "signed_close")
+
+
+RELATIVE_START = dt.date(2000, 1, 1)
+
+
+def run_date_features(flows: DataFrame, start: DateLike, end: DateLike, floor: bool = True,
+                      days: int = 10) -> DataFrame:
+    """The features of every daily run of ``[start, end]`` at once, keyed by ``run_date`` and station.
+
+    A run on day ``R`` builds its features over ``R - days .. R - 1`` with the
+    backlog starting at 0, from sparse ``(station, day, demand, met)`` flows.
+    Each flow row is copied to the (at most ``days``) runs whose window holds
+    its day, with the day moved to the same position of one common relative
+    window, so a single densify and one set of window functions over
+    ``(run_date, station)`` serve all runs. Every station of ``flows`` appears
+    in every run, as when each run is densified on its own. ``day`` in the
+    output is the real day.
+    """
+    lo, hi = as_date(start), as_date(end)
+    keys = ["run_date", "station"]
+    d = F.col("day")
+    first_run = F.greatest(F.date_add(d, 1), F.lit(lo))
+    last_run = F.least(F.date_add(d, days), F.lit(hi))
+    copies = (flows.where(d.isNotNull() & (first_run <= last_run))
+              .select("station", "day", "demand", "met",
+                      F.explode(F.sequence(first_run, last_run)).alias("run_date")))
+    shifted = copies.select(
+        "run_date", "station",
+        F.date_add(F.lit(RELATIVE_START), F.datediff(d, F.date_sub("run_date", days))).alias("day"),
+        "demand", "met")
+    every_run = (flows.select("station").distinct()
+                 .select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("run_date"), "station",
+                         F.lit(None).cast("date").alias("day"), F.lit(0).cast("long").alias("demand"),
+                         F.lit(0).cast("long").alias("met")))
+    rel_end = RELATIVE_START + dt.timedelta(days=days - 1)
+    dense = densify(shifted.unionByName(every_run), RELATIVE_START, rel_end, keys)
+    feats = build_features_from_flows(dense, floor, keys)
+    real_day = F.date_add(F.date_sub("run_date", days), F.datediff("day", F.lit(RELATIVE_START)))
+    return feats.withColumn("day", real_day)

@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rakecast import schemas
 from rakecast.operators import lstm
@@ -71,29 +72,34 @@ def fit_models(samples: DataFrame, spec: lstm.NetSpec = lstm.COMPACT, floor: boo
             .applyInPandas(_fit_bucket(spec, floor, seed), schemas.MODELS))
 
 
-def _forecast_group(horizon: int):
+def _forecast_group(horizon: int, keys: list[str]):
     def run(windows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
         if windows.empty:
-            return pd.DataFrame({"station": [], "yhat": []})
-        station = windows["station"].iloc[0]
+            return pd.DataFrame({**{k: [] for k in keys}, "yhat": []})
+        out = windows[keys].reset_index(drop=True)
         if models.empty:
-            return pd.DataFrame({"station": [station], "yhat": [None]})
+            return out.assign(yhat=[None] * len(out))
         spec, params = lstm.load_weights(models["weights"].iloc[0])
-        x = np.stack([np.stack(step) for step in windows["x"].iloc[0]]).astype(np.float64)
+        x = np.stack([np.stack([np.stack(step) for step in xs]) for xs in windows["x"]]).astype(np.float64)
         with np.errstate(all="ignore"):
-            yhat = lstm.predict(spec, params, x[None])[0]
-        return pd.DataFrame({"station": [station], "yhat": [[float(v) for v in yhat]]})
+            yhat = lstm.predict(spec, params, x)
+        return out.assign(yhat=[[float(v) for v in row] for row in yhat])
     return run
 
 
-def forecast(windows: DataFrame, models: DataFrame, horizon: int = 5) -> DataFrame:
-    """Forecast ``horizon`` days per station with its own model; no model gives a null forecast.
+def forecast(windows: DataFrame, models: DataFrame, horizon: int = 5, keys: list[str] | None = None) -> DataFrame:
+    """Forecast ``horizon`` days per window with its station's model; no model gives a null forecast.
 
-    ``windows``: one ``(station, x)`` row per station. Only the models of those
-    stations are read (a semi join), then cogrouped with the windows.
+    ``windows``: one ``(keys, x)`` row per key, ``keys`` defaulting to
+    ``station``; with more keys (such as a run date) a station has several
+    windows, all forecast in one batch. Only the models of those stations are
+    read (a semi join), then cogrouped with the windows on station, so a
+    group holds one station's windows and its model.
     """
+    keys = keys or ["station"]
     ship_package(windows.sparkSession)
     needed = models.join(windows.select("station").distinct(), "station", "left_semi")
-    return (windows.select("station", "x").groupBy("station")
+    schema = T.StructType([windows.schema[k] for k in keys] + [schemas.FORECASTS["yhat"]])
+    return (windows.select(*keys, "x").groupBy("station")
             .cogroup(needed.select("station", "weights").groupBy("station"))
-            .applyInPandas(_forecast_group(horizon), schemas.FORECASTS))
+            .applyInPandas(_forecast_group(horizon, keys), schema))

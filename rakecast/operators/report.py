@@ -63,3 +63,23 @@ def build_report(forecasts: DataFrame, actuals: DataFrame, history: DataFrame, r
     wide = widen_forecast(forecasts)
     out = scored.join(wide, "station", "left").withColumn("run_date", F.lit(as_date(run_date)))
     return out.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in REPORT.fields])
+
+
+def score_consecutive(forecasts: DataFrame, actuals: DataFrame, first: DateLike) -> DataFrame:
+    """Report rows for many runs at once, each scoring the run of the day before.
+
+    ``forecasts`` (run_date, station, yhat) and ``actuals`` (run_date,
+    station, actual) hold consecutive daily runs starting on ``first``. For
+    every run after ``first`` the previous forecast is the station's ``t0`` of
+    the day before, null if it had no row or no forecast then; ``first`` has
+    no earlier run among these rows and is left out.
+    """
+    keys = ["run_date", "station"]
+    wide = forecasts.select(*keys, *[F.col("yhat")[k].cast("double").alias(t)
+                                     for k, t in enumerate(FORECAST_STEPS)])
+    prev = wide.select(F.date_add("run_date", 1).alias("run_date"), "station", F.col("t0").alias("_prev"))
+    later = actuals.where(F.col("run_date") > F.lit(as_date(first)))
+    out = (later.join(prev, keys, "left").join(wide, keys, "left")
+           .withColumn("prev_forecast", F.col("_prev"))
+           .withColumn("ape", abs_pct_error(F.col("actual"), F.col("_prev"))))
+    return out.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in REPORT.fields])

@@ -191,16 +191,24 @@ def backfill_forecast_runs(spark: SparkSession, data_dir: str, start=rj.BACKFILL
 
 def model_forecast_accuracy(spark: SparkSession, data_dir: str, start=rj.BACKFILL_START, end=rj.BACKFILL_END,
                             spec: lstm.NetSpec = DEFAULT_SPEC) -> DataFrame:
-    """Does the model beat the last-value baseline? Per station, mean errors over a backfilled month.
+    """Does the model beat the last-value baseline? Per station, mean errors over a month of daily runs.
 
-    Both backfills run over the same days from the same history; the first day
-    is left out of both because it scores a forecast from the history that
-    existed before the backfill, not one of the month's own.
+    Every run date's ten-day floored features are built in one job keyed by
+    run date and station and stored once; model and baseline forecasts for all
+    run dates follow from them, and each run scores the station's first-step
+    forecast of the day before. The first day is left out of both sides
+    because it would score a forecast made before the month.
     """
-    after = F.col("run_date") > F.lit(as_date(start))
-    model = backfill_forecast_runs(spark, data_dir, start, end, spec).where(after)
-    naive = rj.backfill_naive_reports(spark, data_dir, start, end).where(after)
-    return hi.compare_accuracy(model, naive)
+    keys = ["run_date", "station"]
+    flows = rj.sparse_flows(spark, demand_table(spark, data_dir), run_window(start)[0], run_window(end)[1],
+                            "accuracy_flows")
+    feats = write_and_read(spark, bl.run_date_features(flows, start, end, floor=True), "accuracy_features")
+    actuals = sm.actual_total(feats, keys=keys)
+    windows = sm.latest_window(feats, keys=keys)
+    models = model_store.usable(model_table(spark, data_dir, spec), None)
+    model = rp.score_consecutive(md.forecast(windows, models, keys=keys), actuals, start)
+    naive = actuals.select(*keys, F.array_repeat(F.col("actual").cast("double"), 5).alias("yhat"))
+    return hi.compare_accuracy(model, rp.score_consecutive(naive, actuals, start))
 
 
 def file_training_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
