@@ -6,6 +6,7 @@ feed and carriage return. Hashes are 64 bits wide and equal for equal words in e
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 CHUNK_BYTES = 1 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
-BYTE_VALUE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+LONG_WORD = 64
 BASE = 0x9E3779B97F4A7C15
 _powers: dict[str, np.ndarray] = {}
 
@@ -82,7 +83,22 @@ def split_words(texts: list[bytes]) -> Words:
 
 
 def word_hashes(w: Words) -> np.ndarray:
-    return range_hashes(BYTE_VALUE[w.blob], w.starts, w.ends)
+    """Hashes of words, eight bytes at a time; the few very long ones get a BLAKE2 digest."""
+    size = w.ends - w.starts
+    eight = np.ndarray(len(w.blob), "<u8", np.append(w.blob, np.zeros(8, np.uint8)), strides=(1,))
+    out = size.astype(np.uint64)
+    left = np.flatnonzero(size <= LONG_WORD)
+    for at in range(0, LONG_WORD, 8):
+        left = left[size[left] > at]
+        if not len(left):
+            break
+        rest = np.minimum(size[left] - at, 8).astype(np.uint64)
+        part = eight[w.starts[left] + at] << (np.uint64(64) - np.uint64(8) * rest)
+        out[left] = mix(out[left] * np.uint64(BASE) + part)
+    for k in np.flatnonzero(size > LONG_WORD):
+        word = w.blob[w.starts[k]: w.ends[k]].tobytes()
+        out[k] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+    return out
 
 
 def gram_starts(first: np.ndarray, n: int) -> np.ndarray:
