@@ -2,8 +2,8 @@
 
 Assigned passwords and tokens, access key ids and long hexadecimal strings always count. Every other
 long token with a digit is a candidate: a network reads it with the text before it. It is trained on
-the rules' findings and on candidates that no rule knows; half of the findings are shown without
-the text before them, so that the look of a secret is learned as well as its name.
+the rules' findings and on candidates that no rule knows, each shown with and without the text
+before it, so that the look of a secret is learned as well as its name.
 """
 
 from __future__ import annotations
@@ -105,9 +105,9 @@ def learn(found: DataFrame) -> Fitted | None:
         sets.append([r.w for r in rows])
     if min(map(len, sets)) < FEWEST:
         return None
-    bare = ["\0" * BEFORE + w[BEFORE:] if k % 2 else w for k, w in enumerate(sets[1])]
-    x, label = codes(sets[0] + bare), np.repeat([0, 1], [len(sets[0]), len(bare)])
-    held = np.arange(len(x)) % 3 == 0
+    both = [[v for w in s for v in (w, "\0" * BEFORE + w[BEFORE:])] for s in sets]
+    x, label = codes(both[0] + both[1]), np.repeat([0, 1], [len(both[0]), len(both[1])])
+    held = np.arange(len(x)) // 2 % 3 == 0
     return calibrate(train(x[~held], label[~held]), x[held], label[held], RECALL, FALSE_RATE)
 
 
