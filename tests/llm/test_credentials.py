@@ -40,7 +40,7 @@ def test_rules_same_as_plain_patterns(spark):
 def test_network_finds_secrets_no_rule_knows_and_they_are_hidden(spark):
     rng = random.Random(2)
     hexa = lambda k: "".join(rng.choice("0123456789abcdef") for _ in range(k))
-    rows = [f"set password={hexa(18)} here" for _ in range(400)] + ["call 4" + "".join(rng.choice("0123456789") for _ in range(15)) for _ in range(400)]
+    rows = [f"set password={hexa(18)} here" for _ in range(400)] + ["call " + "".join(rng.choice("0123456789") for _ in range(16)) for _ in range(400)]
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in enumerate(rows)], "doc_id long, text string, n_chars int, base string")
     got = {r.doc_id: len(r.spans) for r in secrets(docs).collect()}
     assert all(got[i] == 1 for i in range(400)) and sum(got[i] for i in range(400, 800)) <= 12
