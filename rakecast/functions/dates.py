@@ -43,7 +43,3 @@ def day_of(text: Column, fmt: str = ISO_DAY) -> Column:
     """Calendar day of a timestamp text: the part before the first space, parsed
     with ``fmt``; anything else (``NaT``, empty, other layouts) gives null."""
     return F.try_to_date(F.substring_index(text, " ", 1), fmt)
-
-
-def as_text(c: Column, fmt: str = ISO_SECOND) -> Column:
-    return F.date_format(c, fmt)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from rakecast import schemas
 from rakecast.functions.dates import day_bounds, midnight
 from rakecast.functions.labels import destination_label, origin_label
-from rakecast.session import broadcast_if_small
 
 DateLike = str | dt.date
 
@@ -63,11 +62,11 @@ def join_legs(header: DataFrame, legs: DataFrame) -> DataFrame:
 
 
 def _station_lookup(stations: DataFrame, prefix: str) -> DataFrame:
-    return broadcast_if_small(stations.select(
+    return stations.select(
         F.col("code").alias(f"{prefix}_code_key"),
         F.col("zone").alias(f"{prefix}_zone"),
         F.col("division").alias(f"{prefix}_division"),
-    ))
+    )
 
 
 def join_origin(df: DataFrame, stations: DataFrame) -> DataFrame:
@@ -104,11 +103,6 @@ def extract_demand(header: DataFrame, legs: DataFrame, stations: DataFrame, star
     return project_demand(joined)
 
 
-def order_extract(df: DataFrame) -> DataFrame:
-    """Sort by demand then leg, for exports."""
-    return df.orderBy("demand_id", "leg_no")
-
-
 def origin_labels(header: DataFrame, stations: DataFrame) -> DataFrame:
     """Every header whose origin is a known station, with its origin label."""
     return join_origin(header.select("demand_id", "origin_code", "serving_code"), stations).select(

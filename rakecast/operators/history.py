@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rakecast.functions.metrics import abs_pct_error, is_finite
+from rakecast.schemas import FORECAST_STEPS
 
 KEY = ["run_date", "station"]
 
@@ -77,3 +78,29 @@ def compare_accuracy(model: DataFrame, baseline: DataFrame) -> DataFrame:
                       F.coalesce("model_scored", F.lit(0)).alias("model_scored"), "model_mape",
                       F.coalesce("baseline_scored", F.lit(0)).alias("baseline_scored"), "baseline_mape",
                       (F.col("model_mape") < F.col("baseline_mape")).alias("model_better"))
+
+
+def finite(c: str) -> F.Column:
+    """The value of a column, null if it is NaN or infinite."""
+    return F.when(is_finite(F.col(c)), F.col(c))
+
+
+def accuracy_by_horizon(history: DataFrame, actual: DataFrame) -> DataFrame:
+    """Errors of every recorded step against ``actual`` (station, day, actual); repeated rows count once."""
+    steps = history.distinct().select("station", "run_date", F.posexplode(F.array(*FORECAST_STEPS)).alias("step", "t"))
+    scored = steps.select("station", "step", F.expr("date_add(run_date, step)").alias("day"), finite("t").alias("t")).where("t is not null").join(actual, ["station", "day"])
+    error = F.abs(F.col("actual") - F.col("t"))
+    return scored.groupBy("station", "step").agg(
+        F.count("*").alias("n_scored"), F.avg(F.col("t") - F.col("actual")).alias("bias"), F.avg(error).alias("mean_abs_error"),
+        F.avg(F.when(F.col("actual") != 0, error / F.col("actual") * 100)).alias("mean_ape"))
+
+
+def zone_outlook(history: DataFrame) -> DataFrame:
+    """Forecast sums per run date at three levels; of several rows of a station the smallest forecast counts."""
+    one = history.groupBy("run_date", "station").agg(F.min(F.struct(*FORECAST_STEPS)).alias("t")).select("run_date", "station", "t.*")
+    part = lambda k: F.split_part(F.coalesce("station", F.lit("")), F.lit("/"), F.lit(k))
+    none = F.lit(None).cast("string")
+    levels = [("division", part(1), part(2)), ("zone", part(1), none), ("network", none, none)]
+    groups = F.inline(F.array(*[F.struct(F.lit(n).alias("level"), z.alias("zone"), d.alias("division")) for n, z, d in levels]))
+    sums = [F.sum(F.coalesce(finite(t), F.lit(0.0))).alias(t) for t in FORECAST_STEPS]
+    return one.select("run_date", *FORECAST_STEPS, groups).groupBy("run_date", "level", "zone", "division").agg(F.count("*").alias("n_stations"), *sums)

@@ -31,13 +31,6 @@ def filter_commodity(df: DataFrame, values: tuple[str, ...] = ("CEMT",), column:
     return df.where(F.col(column).isin(*values))
 
 
-def filter_stations(df: DataFrame, stations: DataFrame | list[str]) -> DataFrame:
-    """Restrict rows to the chosen stations (a list or a one-column table)."""
-    if isinstance(stations, list):
-        return df.where(F.col("station").isin(*stations))
-    return df.join(stations.select("station").distinct(), "station", "left_semi")
-
-
 def _qty() -> F.Column:
     return F.coalesce(F.col("qty"), F.lit(0)).cast("long")
 
@@ -149,7 +142,3 @@ def dense_daily_flows(df: DataFrame, start: DateLike, end: DateLike, keys: list[
     scanned once.
     """
     return fill_gaps(daily_flows(df, start, end, keys), start, end, keys)
-
-
-def window_days(start: DateLike, end: DateLike) -> int:
-    return (as_date(end) - as_date(start)).days + 1

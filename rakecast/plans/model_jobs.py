@@ -1,237 +1,118 @@
-"""Model jobs: training per-station networks, forecasting, the daily forecast run
-and its month-long backfill, and the flat-file entry points.
+"""Forecast jobs: fitting the shared forecaster, daily runs on a lasting history, and the CSV-to-CSV job.
 
-Model tables live under the workspace. ``model_table`` returns the stored table
-for a data folder and network spec, fitting it first when it does not exist
-yet, so forecast jobs reuse the models a training job wrote.
+A forecaster is a small stored table. Jobs take the folder that holds it as an argument, so each run
+knows which data its forecaster was fitted on; a folder that a stopped job left unfinished is fitted anew.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
-from pyspark.errors import AnalysisException
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rakecast.functions.dates import as_date, run_window
 from rakecast.operators import backlog as bl
+from rakecast.operators import forecaster as fc
 from rakecast.operators import history as hi
-from rakecast.operators import lstm
-from rakecast.operators import models as md
 from rakecast.operators import report as rp
 from rakecast.operators import samples as sm
+from rakecast.operators.series import dense_daily_flows
 from rakecast.plans import feature_jobs as fj
 from rakecast.plans import report_jobs as rj
 from rakecast.plans.extract_jobs import demand_table
 from rakecast.plans.ingest_jobs import ingest
-from rakecast.plans.sample_jobs import RUN_DATE, recent_features, training_features
-from rakecast.session import new_folder, workspace
-from rakecast.sources import history_store, model_store, tables
-from rakecast.sources.store import write_and_read
-
-DEFAULT_SPEC = lstm.COMPACT
-BACKTEST_END = "2020-01-05"
-
-
-def _registry_path(spark: SparkSession, data_dir: str, spec: lstm.NetSpec, source: str, labels: str) -> str:
-    key = hashlib.sha1(f"{data_dir}|{spec.name()}|{source}|{labels}".encode()).hexdigest()[:16]
-    return f"{workspace(spark)}/models/{source}-{labels}-{key}"
-
-
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = model_store.load_models(spark, path)
-        df.schema  # resolves the path
-        return df
-    except AnalysisException:
-        return None
-
-
-def train_models(spark: SparkSession, samples: DataFrame, path: str, spec: lstm.NetSpec = DEFAULT_SPEC,
-                 floor: bool = False) -> DataFrame:
-    """Fit one network per station on ``samples`` and store the model table at ``path``."""
-    model_store.save_models(md.fit_models(samples, spec, floor), path)
-    return model_store.load_models(spark, path)
-
-
-def model_table(spark: SparkSession, data_dir: str, spec: lstm.NetSpec = DEFAULT_SPEC, labels: str = "strict",
-                source: str = "tables") -> DataFrame:
-    """The stored model table for ``data_dir``; fitted and stored first if absent."""
-    path = _registry_path(spark, data_dir, spec, source, labels)
-    found = _stored(spark, path)
-    if found is not None:
-        return found
-    if source == "tables":
-        samples = sm.training_samples(training_features(spark, data_dir), labels)
-    else:
-        samples = sm.training_samples(file_training_features(spark, data_dir), labels)
-    return train_models(spark, samples, path, spec, floor=False)
-
-
-def train_station_models(spark: SparkSession, data_dir: str, spec: lstm.NetSpec = DEFAULT_SPEC) -> DataFrame:
-    """Fit a network per station on the strict 2019 samples and store the model table."""
-    samples = sm.training_samples(training_features(spark, data_dir), "strict")
-    return train_models(spark, samples, _registry_path(spark, data_dir, spec, "tables", "strict"), spec)
-
-
-def train_station_models_padded(spark: SparkSession, data_dir: str, spec: lstm.NetSpec = DEFAULT_SPEC) -> DataFrame:
-    """Fit the per-station networks on the original padded samples."""
-    samples = sm.training_samples(training_features(spark, data_dir), "padded")
-    return train_models(spark, samples, _registry_path(spark, data_dir, spec, "tables", "padded"), spec)
-
-
-def forecast_next_five_days(spark: SparkSession, data_dir: str, run_date=RUN_DATE,
-                            spec: lstm.NetSpec = DEFAULT_SPEC) -> DataFrame:
-    """Five-day forecasts from each station's own model for the latest ten-day window."""
-    windows = sm.latest_window(recent_features(spark, data_dir, run_date))
-    return md.forecast(windows, model_table(spark, data_dir, spec))
-
-
-def save_and_load_models(spark: SparkSession, data_dir: str, run_date=RUN_DATE,
-                         spec: lstm.NetSpec = DEFAULT_SPEC) -> DataFrame:
-    """Store the model table and fetch back only the models of the stations forecast on ``run_date``."""
-    path = new_folder(spark, "models_copy")
-    model_store.save_models(model_table(spark, data_dir, spec), path)
-    stations = sm.latest_window(recent_features(spark, data_dir, run_date)).select("station")
-    return model_store.load_models(spark, path, stations)
-
-
-def forecast_report(models: DataFrame, floor: bool | None) -> rj.ReportFn:
-    """A report function for ``run_days``: forecasts from ``models`` for each day's features."""
-    usable = model_store.usable(models, floor)
-
-    def report(features: DataFrame, history: DataFrame, run_date: dt.date) -> DataFrame:
-        windows = sm.latest_window(features)
-        actuals = sm.actual_total(features)
-        return rp.build_report(md.forecast(windows, usable), actuals, history, run_date)
-    return report
-
-
-def _run_once(spark: SparkSession, data_dir: str, run_date, floor: bool, models: DataFrame,
-              model_floor: bool | None, demand: DataFrame | None = None, stations: DataFrame | None = None,
-              history: DataFrame | None = None, target: str | None = None) -> DataFrame:
-    """One daily run appended to a copy of the history; returns the run's stored rows."""
-    r = as_date(run_date)
-    features = recent_features(spark, data_dir, r, floor, demand)
-    if stations is not None:
-        features = features.join(stations.select("station"), "station", "left_semi")
-    history = history if history is not None else tables.history(spark, data_dir)
-    report = forecast_report(models, model_floor)(features, history, r)
-    target = target or new_folder(spark, "history")
-    history_store.create_history(history, target)
-    history_store.append_report(report, target)
-    return history_store.read_history(spark, target).where(F.col("run_date") == F.lit(r))
-
-
-def daily_forecast_run(spark: SparkSession, data_dir: str, run_date=RUN_DATE, spec: lstm.NetSpec = DEFAULT_SPEC,
-                       target: str | None = None) -> DataFrame:
-    """The daily job on floored features; a rerun of the date replaces its rows in the history."""
-    return _run_once(spark, data_dir, run_date, True, model_table(spark, data_dir, spec), None, target=target)
-
-
-def daily_forecast_run_signed(spark: SparkSession, data_dir: str, run_date=RUN_DATE,
-                              spec: lstm.NetSpec = DEFAULT_SPEC) -> DataFrame:
-    """The daily job on signed features, using only models trained on signed features."""
-    return _run_once(spark, data_dir, run_date, False, model_table(spark, data_dir, spec), False)
-
-
-def forecast_first_five_stations(spark: SparkSession, data_dir: str, run_date=RUN_DATE,
-                                 spec: lstm.NetSpec = DEFAULT_SPEC) -> DataFrame:
-    """The daily job restricted to the first five stations in extract order."""
-    firsts = sm.first_stations(fj.cemt_rows(spark, data_dir), 5)
-    return _run_once(spark, data_dir, run_date, True, model_table(spark, data_dir, spec), None, stations=firsts)
-
-
-def station_model_backtest(spark: SparkSession, data_dir: str, spec: lstm.NetSpec = DEFAULT_SPEC) -> DataFrame:
-    """Forecast the first five days after the training year and compare with what happened."""
-    windows = sm.latest_window(training_features(spark, data_dir))
-    preds = md.forecast(windows, model_table(spark, data_dir, spec)).where(F.col("yhat").isNotNull())
-    day0 = as_date(fj.TRAIN_END) + dt.timedelta(days=1)
-    predicted = preds.select("station", F.posexplode("yhat").alias("k", "predicted")).select(
-        "station", F.date_add(F.lit(day0), F.col("k")).alias("day"), "predicted")
-    later = fj.features(spark, data_dir, fj.TRAIN_START, BACKTEST_END, floor=False, with_archives=True)
-    actual = later.where(F.col("day") >= F.lit(day0)).select("station", "day", F.col("total").alias("actual"))
-    return predicted.join(actual, ["station", "day"], "left").select("station", "day", "predicted", "actual")
-
-
-def refresh_station_models(spark: SparkSession, data_dir: str, spec: lstm.NetSpec = DEFAULT_SPEC,
-                           stations: DataFrame | None = None, out: str | None = None) -> DataFrame:
-    """Refit the models of chosen stations and merge them into the model table.
-
-    The merged table is written to a new folder, so the existing table is never
-    changed in place and a rerun or restart starts from the same inputs.
+from rakecast.plans.sample_jobs import RUN_DATE, recent_features
+from rakecast.session import new_folder
+from rakecast.sources import extract_file, files, history_store, tables
+from rakecast.sources.store import is_finished, write_and_read
+
+SERIES = ("2019-01-01", "2020-07-31")
+TRAIN_RUNS = ("2019-01-11", "2019-12-27")
+TEST_RUNS = ("2020-01-11", "2020-07-27")
+DAILY_RUNS = ("2020-12-29", "2020-12-30", "2020-12-31", "2020-12-30")
+
+
+def fit_forecaster(spark: SparkSession, rows: DataFrame, path: str) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Fit on the training runs of cement rows and store the result at ``path``; also returns the sums of both parts."""
+    run = F.col("run_date")
+    between = lambda days: run.between(*[F.lit(as_date(d)) for d in days])
+    part = F.when(between(TRAIN_RUNS), "train").when(between(TEST_RUNS), "test")
+    samples = fc.run_samples(dense_daily_flows(rows, *SERIES)).withColumn("part", part).where("part is not null")
+    sums = fc.products(samples)
+    size = 2 + fc.INPUTS + fc.HORIZON
+    weights = fc.solve(sums.setdefault("train", np.zeros((size, size))))
+    fc.save_forecaster(spark, weights, path)
+    return weights, sums
+
+
+def train_shared_forecaster(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Fit one forecaster for all stations and compare it with the last value on later, unseen runs."""
+    weights, sums = fit_forecaster(spark, fj.cemt_rows(spark, data_dir, with_archives=True), path or new_folder(spark, "forecaster"))
+    train, test = sums["train"], sums.get("test")
+    rows = []
+    for k, (fitted, _) in enumerate(fc.errors(train, weights) if train[0, 0] else []):
+        unseen, last = fc.errors(test, weights)[k] if test is not None else (None, None)
+        rows.append((k, int(train[0, 0]), int(test[0, 0]) if test is not None else 0, fitted, unseen, last))
+    return spark.createDataFrame(rows, "step int, n_train long, n_test long, train_mse double, test_mse double, baseline_mse double")
+
+
+def stored_forecaster(spark: SparkSession, data_dir: str, path: str) -> np.ndarray:
+    """The forecaster at ``path``, fitted first if there is no finished one."""
+    if not is_finished(spark, path):
+        return fit_forecaster(spark, fj.cemt_rows(spark, data_dir, with_archives=True), path)[0]
+    return fc.load_forecaster(spark, path)
+
+
+def daily_run(spark: SparkSession, data_dir: str, run_date: str | dt.date, work: str) -> str:
+    """The daily job: forecast, score yesterday's report in the history under ``work`` and add today's.
+
+    The history starts as a copy of forecast_history if ``work`` has none. Only the rows of
+    ``run_date`` are written, so running a date again replaces them. Returns the history's path.
     """
-    current = model_table(spark, data_dir, spec)
-    chosen = stations if stations is not None else sm.first_stations(fj.cemt_rows(spark, data_dir), 5)
-    samples = sm.training_samples(training_features(spark, data_dir), "strict").join(
-        chosen.select("station"), "station", "left_semi")
-    fresh = md.fit_models(samples, spec, floor=False)
-    out = out or new_folder(spark, "models_refreshed")
-    model_store.save_models(model_store.merge_models(current, fresh), out)
-    return model_store.load_models(spark, out)
-
-
-def backfill_forecast_runs(spark: SparkSession, data_dir: str, start=rj.BACKFILL_START, end=rj.BACKFILL_END,
-                           spec: lstm.NetSpec = DEFAULT_SPEC, work: str | None = None) -> DataFrame:
-    """The daily forecast run for every day of a month in order; resumable after a stop."""
-    work = work or new_folder(spark, "backfill_forecast")
-    history_path, progress_path = f"{work}/history", f"{work}/progress"
-    if not history_store.finished_dates(spark, progress_path):
-        seed = tables.history(spark, data_dir).where(F.col("run_date") < F.lit(as_date(start)))
-        history_store.create_history(seed, history_path)
-    models = model_table(spark, data_dir, spec)
-    flows = rj.sparse_flows(spark, demand_table(spark, data_dir), run_window(start)[0], run_window(end)[1],
-                            "backfill_flows")
-    rj.run_days(spark, flows, history_path, progress_path, start, end, forecast_report(models, None))
-    out = history_store.read_history(spark, history_path)
-    return out.where(F.col("run_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
-
-
-def model_forecast_accuracy(spark: SparkSession, data_dir: str, start=rj.BACKFILL_START, end=rj.BACKFILL_END,
-                            spec: lstm.NetSpec = DEFAULT_SPEC) -> DataFrame:
-    """Does the model beat the last-value baseline? Per station, mean errors over a month of daily runs.
-
-    Every run date's ten-day floored features are built in one job keyed by
-    run date and station and stored once; model and baseline forecasts for all
-    run dates follow from them, and each run scores the station's first-step
-    forecast of the day before. The first day is left out of both sides
-    because it would score a forecast made before the month.
+    history = f"{work}/history"
+    if not is_finished(spark, history):
+        history_store.create_history(tables.history(spark, data_dir), history)
+    weights = stored_forecaster(spark, data_dir, f"{work}/forecaster")
+    features = recent_features(spark, data_dir, as_date(run_date))
+    report = rp.build_report(fc.forecast(sm.latest_window(features), weights), sm.actual_total(features),
+                             history_store.read_history(spark, history), run_date)
+    history_store.append_report(write_and_read(spark, report, "report"), history)
+    return history
+
+
+def continue_daily_forecasts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Three daily runs, each scoring the one before, and a rerun of the second; returns the history."""
+    work = work or new_folder(spark, "daily_forecasts")
+    for run_date in DAILY_RUNS:
+        history = daily_run(spark, data_dir, run_date, work)
+    return history_store.read_history(spark, history)
+
+
+def model_forecast_accuracy(spark: SparkSession, data_dir: str, start=rj.BACKFILL_START, end=rj.BACKFILL_END) -> DataFrame:
+    """Per station, mean errors of the forecaster and of the last value over a month of daily runs.
+
+    All run dates' ten-day features are built in one job; each run scores the first step of the run
+    of the day before. The first day is left out, as its forecast was made before the month.
     """
     keys = ["run_date", "station"]
-    flows = rj.sparse_flows(spark, demand_table(spark, data_dir), run_window(start)[0], run_window(end)[1],
-                            "accuracy_flows")
+    flows = rj.sparse_flows(spark, demand_table(spark, data_dir), run_window(start)[0], run_window(end)[1], "accuracy_flows")
     feats = write_and_read(spark, bl.run_date_features(flows, start, end, floor=True), "accuracy_features")
     actuals = sm.actual_total(feats, keys=keys)
-    windows = sm.latest_window(feats, keys=keys)
-    models = model_store.usable(model_table(spark, data_dir, spec), None)
-    model = rp.score_consecutive(md.forecast(windows, models, keys=keys), actuals, start)
-    naive = actuals.select(*keys, F.array_repeat(F.col("actual").cast("double"), 5).alias("yhat"))
+    weights = stored_forecaster(spark, data_dir, new_folder(spark, "forecaster"))
+    model = rp.score_consecutive(fc.forecast(sm.latest_window(feats, keys=keys), weights, keys), actuals, start)
+    naive = actuals.select(*keys, F.array_repeat(F.col("actual").cast("double"), fc.HORIZON).alias("yhat"))
     return hi.compare_accuracy(model, rp.score_consecutive(naive, actuals, start))
 
 
-def file_training_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Signed 2019 features from the valid rows of the flat demand file."""
-    valid, _ = ingest(spark, tables.extract_file(spark, data_dir), out)
-    return bl.build_features(valid, fj.TRAIN_START, fj.TRAIN_END, floor=False)
-
-
-def train_from_extract_file(spark: SparkSession, data_dir: str, spec: lstm.NetSpec = DEFAULT_SPEC) -> DataFrame:
-    """Training entry point: ingest the flat file, write features and samples, fit and store models.
+def forecast_csv(spark: SparkSession, demand_csv: str, history: DataFrame, out: str, run_date: str | dt.date = RUN_DATE) -> DataFrame:
+    """From a flat demand file in CSV to a forecast report in CSV, which is read back.
 
-    A rerun replaces the whole model table.
+    ``out`` gets the folders valid and quarantine (rows by validity), forecaster and report.
     """
-    run = new_folder(spark, "train_from_file")
-    features = write_and_read(spark, file_training_features(spark, data_dir, f"{run}/ingest"), "features",
-                              f"{run}/features")
-    samples = write_and_read(spark, sm.training_samples(features, "strict"), "samples", f"{run}/samples")
-    return train_models(spark, samples, _registry_path(spark, data_dir, spec, "file", "strict"), spec)
-
-
-def forecast_from_extract_file(spark: SparkSession, data_dir: str, run_date=RUN_DATE,
-                               spec: lstm.NetSpec = DEFAULT_SPEC) -> DataFrame:
-    """Forecast entry point: ingest the flat file, forecast, score yesterday and append the report."""
-    valid, _ = ingest(spark, tables.extract_file(spark, data_dir))
-    models = model_table(spark, data_dir, spec, source="file")
-    return _run_once(spark, data_dir, run_date, True, models, None, demand=valid)
+    valid, _ = ingest(spark, extract_file.read_demand_csv(spark, demand_csv), out)
+    weights, _ = fit_forecaster(spark, valid.where(F.col("commodity").isin(*fj.COMMODITY)), f"{out}/forecaster")
+    features = bl.build_features(valid, *run_window(run_date), floor=True)
+    report = rp.build_report(fc.forecast(sm.latest_window(features), weights), sm.actual_total(features), history, run_date)
+    return files.read_report_csv(spark, files.write_report_csv(report, f"{out}/report"))

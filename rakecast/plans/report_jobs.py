@@ -144,6 +144,17 @@ def export_report_csv(spark: SparkSession, data_dir: str, out: str | None = None
     return files.read_report_csv(spark, out)
 
 
+def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and forecast step, how far recorded forecasts were from what happened."""
+    actual = fj.features(spark, data_dir).select("station", "day", F.col("total").alias("actual"))
+    return hi.accuracy_by_horizon(tables.history(spark, data_dir), actual)
+
+
+def zone_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run date's forecasts added up by division, zone and whole network."""
+    return hi.zone_outlook(tables.history(spark, data_dir))
+
+
 _CEMT = sql.cemt_rows_sql(EXTRACT_DEMAND_SQL)
 _RECENT = sql.features_sql(_CEMT, "2020-11-21", "2020-11-30", floor=True)
 
@@ -205,3 +216,24 @@ WHERE EXISTS (SELECT 1 FROM k p WHERE p.run_date = k.run_date - 1)
   AND NOT EXISTS (SELECT 1 FROM k p WHERE p.run_date = k.run_date - 1 AND p.station = k.station)"""
 
 EXPORT_REPORT_CSV_SQL = "SELECT * FROM forecast_history"
+
+FORECAST_ACCURACY_BY_HORIZON_SQL = f"""
+WITH h AS (SELECT DISTINCT run_date, station, prev_forecast, ape, t0, t1, t2, t3, t4 FROM forecast_history),
+s AS (SELECT station, run_date, unnest([0, 1, 2, 3, 4]) AS step, unnest([t0, t1, t2, t3, t4]) AS t FROM h),
+j AS (SELECT s.station, CAST(s.step AS INTEGER) AS step, s.t, f.total AS actual
+      FROM s JOIN ({fj.FEATURES_FLOORED_SQL}) f ON f.station = s.station AND f.day = s.run_date + s.step
+      WHERE isfinite(s.t))
+SELECT station, step, COUNT(*) AS n_scored, AVG(t - actual) AS bias, AVG(abs(actual - t)) AS mean_abs_error,
+       AVG(CASE WHEN actual <> 0 THEN abs(actual - t) / actual * 100 END) AS mean_ape
+FROM j GROUP BY ALL"""
+
+ZONE_OUTLOOK_SQL = """
+WITH one AS (SELECT * FROM forecast_history QUALIFY row_number() OVER (PARTITION BY run_date, station
+      ORDER BY t0 NULLS FIRST, t1 NULLS FIRST, t2 NULLS FIRST, t3 NULLS FIRST, t4 NULLS FIRST) = 1),
+p AS (SELECT run_date, split_part(COALESCE(station, ''), '/', 1) AS zone, split_part(COALESCE(station, ''), '/', 2) AS division,
+      CASE WHEN isfinite(t0) THEN t0 ELSE 0 END AS t0, CASE WHEN isfinite(t1) THEN t1 ELSE 0 END AS t1,
+      CASE WHEN isfinite(t2) THEN t2 ELSE 0 END AS t2, CASE WHEN isfinite(t3) THEN t3 ELSE 0 END AS t3,
+      CASE WHEN isfinite(t4) THEN t4 ELSE 0 END AS t4 FROM one)
+SELECT run_date, CASE WHEN GROUPING(division) = 0 THEN 'division' WHEN GROUPING(zone) = 0 THEN 'zone' ELSE 'network' END AS level,
+       zone, division, COUNT(*) AS n_stations, SUM(t0) AS t0, SUM(t1) AS t1, SUM(t2) AS t2, SUM(t3) AS t3, SUM(t4) AS t4
+FROM p GROUP BY GROUPING SETS ((run_date, zone, division), (run_date, zone), (run_date))"""

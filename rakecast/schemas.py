@@ -46,11 +46,6 @@ REPORT = _schema(
 REPORT_COLUMNS = [f.name for f in REPORT.fields]
 FORECAST_STEPS = ["t0", "t1", "t2", "t3", "t4"]
 
-MODELS = _schema(
-    ("station", S), ("spec", S), ("floor", B), ("n_samples", L), ("loss", D), ("weights", T.BinaryType()),
-)
-MODEL_COLUMNS = [f.name for f in MODELS.fields]
-
 SAMPLES = T.StructType([
     T.StructField("station", S), T.StructField("day", DT),
     T.StructField("x", T.ArrayType(T.ArrayType(D))), T.StructField("y", T.ArrayType(D)),

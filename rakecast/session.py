@@ -1,4 +1,4 @@
-"""Session helpers: building a session, the shared work folder and size-checked broadcasts."""
+"""Session helpers: building a session, the shared work folder and shipping the package to executors."""
 
 from __future__ import annotations
 
@@ -6,11 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookup tables at or below this many rows may be broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "rakecast") -> SparkSession:
@@ -31,14 +27,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return builder.getOrCreate()
 
 
-def configure(spark: SparkSession) -> None:
-    """Apply the settings every job relies on to an existing session."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 def workspace(spark: SparkSession) -> str:
     """The shared folder for intermediate and job-owned tables.
 
@@ -67,43 +55,6 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{workspace(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Above the bound the table is
-    returned unmarked and the join falls back to a shuffle join (with AQE's skew
-    handling).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def checkpoint_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the workspace and read it back, cutting lineage."""
-    path = new_folder(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of ``spark`` (once per session).
 

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from rakecast import schemas
 
-TS_SECOND = "yyyy-MM-dd HH:mm:ss"
-TS_DAY = "yyyy-MM-dd"
-QTY_PATTERN = r"^ *[+-]?[0-9]+(\.0+)? *$"
-LEG_PATTERN = r"^ *[+-]?[0-9]+ *$"
+TIMESTAMP_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+QTY_PATTERN = r"^ *[+-]?[0-9]+(\.0+)? *\z"
+LEG_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+#: Text comes back as it was written: with quotes, line breaks and outer spaces, and empty text apart from null.
+TEXT_CSV = {"multiLine": True, "escape": '"', "nullValue": "\0", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 NULL_QTY_TEXT = ("", "N/A")
 NOT_MET_TEXT = ("", "NaT")
 REASONS = ("raised_at", "qty", "leg_no", "met_at")
@@ -36,8 +37,7 @@ REASONS = ("raised_at", "qty", "leg_no", "met_at")
 
 def parse_timestamp(text: Column) -> Column:
     """Text in one of the two accepted layouts to ``timestamp_ntz``; anything else null."""
-    ts = F.coalesce(F.try_to_timestamp(text, F.lit(TS_SECOND)), F.try_to_timestamp(text, F.lit(TS_DAY)))
-    return ts.cast("timestamp_ntz")
+    return F.when(text.rlike(TIMESTAMP_PATTERN), text).try_cast("timestamp_ntz")
 
 
 def _leading_integer(text: Column) -> Column:
@@ -46,8 +46,7 @@ def _leading_integer(text: Column) -> Column:
 
 def read_demand_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read flat demand CSV files with a header line, every column as text."""
-    return (spark.read.schema(schemas.DEMAND_TEXT).option("header", True).option("mode", "PERMISSIVE")
-            .csv(path))
+    return (spark.read.schema(schemas.DEMAND_TEXT).option("header", True).options(**TEXT_CSV).csv(path))
 
 
 def as_text_table(df: DataFrame) -> DataFrame:

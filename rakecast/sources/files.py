@@ -10,6 +10,8 @@ from rakecast import schemas
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 DATE_TEXT = "yyyy-MM-dd"
+#: Keeps outer spaces, and quotes within quoted text by doubling them.
+PLAIN = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
 
 def write_sorted_csv(df: DataFrame, path: str, order: list[str]) -> str:
@@ -21,7 +23,7 @@ def write_sorted_csv(df: DataFrame, path: str, order: list[str]) -> str:
     """
     (df.orderBy(*order).write.mode("overwrite")
      .option("header", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .options(**PLAIN)
      .option("timestampNTZFormat", TIMESTAMP_TEXT)
      .option("timestampFormat", TIMESTAMP_TEXT)
      .option("dateFormat", DATE_TEXT)
@@ -32,7 +34,7 @@ def write_sorted_csv(df: DataFrame, path: str, order: list[str]) -> str:
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as a CSV folder with a header line and no index column."""
     (df.write.mode("overwrite").option("header", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .options(**PLAIN)
      .option("timestampNTZFormat", TIMESTAMP_TEXT).option("dateFormat", DATE_TEXT)
      .csv(path))
     return path
@@ -44,9 +46,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     Doubles accept ``NaN``, ``Infinity`` and ``-Infinity``; an empty field is null.
     """
     return (spark.read.schema(schema).option("header", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .options(**PLAIN)
             .option("timestampNTZFormat", TIMESTAMP_TEXT).option("dateFormat", DATE_TEXT)
-            .option("enforceSchema", False)
+            .option("enforceSchema", False).option("multiLine", True)
             .csv(path))
 
 

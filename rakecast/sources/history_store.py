@@ -21,7 +21,7 @@ def _typed(df: DataFrame) -> DataFrame:
 
 def create_history(rows: DataFrame, path: str) -> str:
     """Write ``rows`` as a new history table at ``path``."""
-    _typed(rows).write.mode("overwrite").partitionBy("run_date").parquet(path)
+    _typed(rows).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("run_date").parquet(path)
     return path
 
 

@@ -15,6 +15,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table whose writing ended well."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
 def write_and_read(spark: SparkSession, df: DataFrame, name: str, path: str | None = None,
                    partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` (a fresh workspace folder by default) and return the stored table.

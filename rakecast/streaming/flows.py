@@ -29,13 +29,14 @@ from pyspark.sql.streaming import StreamingQuery
 from rakecast import schemas
 from rakecast.operators import backlog as bl
 from rakecast.operators import series as se
+from rakecast.streaming.ingest import MAX_FILE_AGE
 
 DateLike = str | dt.date
 
 
 def read_demand_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Flat demand rows arriving as Parquet files in ``folder``; a file is read once."""
-    reader = spark.readStream.schema(schemas.DEMAND)
+    reader = spark.readStream.schema(schemas.DEMAND).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -16,11 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 from rakecast import schemas
 from rakecast.sources import extract_file as xf
 
+#: Files older than the newest by more than this are skipped; beyond any real delay, so that late ones count.
+MAX_FILE_AGE = "36500d"
+
 
 def read_extract_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Flat demand CSV files with a header line, every column as text."""
     reader = (spark.readStream.schema(schemas.DEMAND_TEXT).option("header", True)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+              .options(**xf.TEXT_CSV).option("maxFileAge", MAX_FILE_AGE))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(folder)

@@ -1,6 +1,7 @@
 """Streaming jobs: restarts neither lose nor repeat rows; a file taken once stays taken."""
 
 import datetime as dt
+import os
 
 from rakecast import schemas
 from rakecast.streaming import flows, ingest
@@ -58,3 +59,17 @@ def test_ingest_takes_a_file_once(spark, tmp_path):
     assert len(rows) == 2 and all(r.qty == 7 for r in rows)
     bad = ingest.quarantined(spark, out).collect()
     assert [(r.demand_id, r.reason) for r in bad] == [("D2", "raised_at")]
+
+
+def test_a_file_dated_long_before_the_others_counts(spark, tmp_path):
+    src, table, cp = tmp_path / "in", str(tmp_path / "table"), str(tmp_path / "cp")
+    for k in range(2):
+        _rows(spark, [("A", D(2020, 5, 1 + k), None, 4)]).coalesce(1).write.mode("append").parquet(str(src))
+        if k:
+            for f in src.glob("*.parquet"):
+                old = f.stat().st_mtime - 10 * 86400
+                if f.name not in seen:
+                    os.utime(f, (old, old))
+        seen = {f.name for f in src.glob("*.parquet")}
+        flows.start_daily_flows(flows.read_demand_stream(spark, str(src)), table, cp).awaitTermination()
+    assert {r.day.day for r in flows.current_daily_flows(spark, table).collect() if r.day} == {1, 2}
