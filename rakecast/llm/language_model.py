@@ -119,7 +119,8 @@ def score_documents(docs: DataFrame, is_held: Callable = held_out, sample_blocks
     spark = docs.sparkSession
     blocks = store_blocks(docs)
     buckets = buckets_for(blocks, 1 / 25)
-    sample = [r.asDict() for r in blocks.orderBy(F.xxhash64("block")).limit(sample_blocks).collect()]
+    chosen = [r.block for r in blocks.select("block").orderBy(F.xxhash64("block")).limit(sample_blocks).collect()]
+    sample = [r.asDict() for r in blocks.where(F.col("block").isin(chosen)).orderBy("block").collect()]
     frequent, symbols, network = learn(sample, is_held)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,13 +40,15 @@ def test_rules_same_as_plain_patterns(spark):
 def test_network_finds_secrets_no_rule_knows_and_they_are_hidden(spark):
     rng = random.Random(2)
     hexa = lambda k: "".join(rng.choice("0123456789abcdef") for _ in range(k))
-    rows = [f"set password={hexa(18)} here" for _ in range(400)] + ["call " + "".join(rng.choice("0123456789") for _ in range(16)) for _ in range(400)]
+    number = lambda: "".join(rng.choice("0123456789") for _ in range(16))
+    word = lambda: "".join(rng.choice("aehinorst") for _ in range(rng.randrange(3, 9)))
+    rows = [f"set password={hexa(18)} here" for _ in range(400)] + [f"{word()} {word()} {number()}" for _ in range(400)]
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in enumerate(rows)], "doc_id long, text string, n_chars int, base string")
     got = {r.doc_id: len(r.spans) for r in secrets(docs).collect()}
     assert all(got[i] == 1 for i in range(400)) and sum(got[i] for i in range(400, 800)) <= 12
     fitted = learn(scan(docs))
     unknown = accepted(fitted, [window(f"login {hexa(18)} now", 6, 24) for _ in range(200)])
-    numbers = accepted(fitted, [window("order " + "".join(rng.choice("0123456789") for _ in range(16)), 6, 22) for _ in range(200)])
+    numbers = accepted(fitted, [window("order " + number(), 6, 22) for _ in range(200)])
     assert unknown.mean() > 0.9 and numbers.mean() < 0.05
     clean = without_secrets(docs).orderBy("doc_id").collect()
     assert clean[0].text == "set [secret] here" and clean[0].n_chars == 17 and clean[0].base == "x"
