@@ -79,7 +79,7 @@ def chances(fitted: Fitted, x: np.ndarray) -> np.ndarray:
 
 
 def calibrate(weights: Weights, x: np.ndarray, label: np.ndarray, recall: float, false_rate: float) -> Fitted | None:
-    """Scale the output on held-back windows and set the cutoff that keeps ``recall``.
+    """Scale the output on held-back windows and set the cutoff: even odds, or less where ``recall`` needs it.
 
     None if that cutoff would accept more than ``false_rate`` of the windows labelled 0.
     """
@@ -91,5 +91,5 @@ def calibrate(weights: Weights, x: np.ndarray, label: np.ndarray, recall: float,
     fitted = Fitted(weights, float(scale), float(shift), 0.0)
     p = chances(fitted, x)
     good = np.sort(p[label == 1])
-    cutoff = max(float(good[int((1 - recall) * len(good))]), 1e-6)
+    cutoff = min(0.5, max(float(good[int((1 - recall) * len(good))]), 1e-6))
     return fitted._replace(cutoff=cutoff) if np.mean(p[label == 0] >= cutoff) <= false_rate else None
