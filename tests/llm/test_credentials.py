@@ -48,7 +48,8 @@ def test_network_finds_secrets_no_rule_knows_and_they_are_hidden(spark):
     assert all(got[i] == 1 for i in range(400)) and sum(got[i] for i in range(400, 800)) <= 12
     fitted = learn(scan(docs))
     unknown = accepted(fitted, [window(f"so here is the new login {hexa(18)} now", 25, 43) for _ in range(200)])
-    numbers = accepted(fitted, [window("on this at the her order " + number(), 25, 41) for _ in range(200)])
+    before = [f"{word()} {word()} {word()} {word()} " for _ in range(200)]
+    numbers = accepted(fitted, [window(x + number(), len(x), len(x) + 16) for x in before])
     assert unknown.mean() > 0.9 and numbers.mean() < 0.05
     clean = without_secrets(docs).orderBy("doc_id").collect()
     assert clean[0].text == "set [secret] here" and clean[0].n_chars == 17 and clean[0].base == "x"
