@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rakecast.operators import backlog as bl
+from rakecast.operators import extract as ex
+from rakecast.operators import open_demand as od
 from rakecast.operators import series as se
 from rakecast.plans import sql
 from rakecast.plans.extract_jobs import (ARCHIVE_END, ARCHIVE_START, EXTRACT_DEMAND_SQL,
-                                         EXTRACT_DEMAND_WITH_ARCHIVES_SQL, demand_table)
+                                         EXTRACT_DEMAND_WITH_ARCHIVES_SQL, GAUGE, demand_table)
+from rakecast.sources import tables
 from rakecast.sources.store import write_and_read
 
 WINDOW_START, WINDOW_END = "2020-04-01", "2020-12-31"
@@ -250,3 +253,35 @@ d AS (SELECT station, demand_id, SUM(COALESCE(qty, 0)) AS qty_rows, ANY_VALUE(CO
 SELECT station, CAST(SUM(qty_rows) AS BIGINT) AS qty_rows, CAST(SUM(qty_once) AS BIGINT) AS qty_demands,
        COUNT(*) FILTER (WHERE n > 1) AS multi_leg_demands
 FROM d GROUP BY station"""
+
+
+def open_demand_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is truly outstanding per station and day, next to the backlog that the features carry.
+
+    Live and archived demands count once each, a demand in both tables by its live row, whether or
+    not they have legs. The backlog is null for stations that the features leave out.
+    """
+    live, archived = tables.live_header(spark, data_dir), tables.archive_header(spark, data_dir)
+    headers = ex.union_archives(live, archived.join(live.select("demand_id"), "demand_id", "left_anti"))
+    wanted = se.filter_commodity(ex.filter_gauge(headers, GAUGE), COMMODITY)
+    demands = ex.join_origin(wanted, tables.stations(spark, data_dir))
+    backlog = features(spark, data_dir).select("station", "day", F.col("close").alias("backlog"))
+    return od.open_by_day(demands, WINDOW_START, WINDOW_END).join(backlog, ["station", "day"], "left")
+
+
+OPEN_DEMAND_BY_DAY_SQL = f"""
+WITH h AS (SELECT * FROM dmnd_header UNION ALL
+           SELECT * FROM dmnd_header_arch a WHERE a.demand_id NOT IN (SELECT demand_id FROM dmnd_header)),
+m AS (SELECT COALESCE(o.zone, '') || '/' || COALESCE(o.division, '') || '/' ||
+             CASE WHEN h.serving_code IS NOT DISTINCT FROM h.origin_code THEN '' ELSE COALESCE(h.serving_code, '') || '/' END
+             || o.code AS station, CAST(h.raised_at AS DATE) AS raised, CAST(h.met_at AS DATE) AS met,
+             CAST(h.expires_at AS DATE) AS expires, COALESCE(h.qty, 0) AS qty
+      FROM h JOIN stn_master o ON h.origin_code = o.code WHERE h.gauge = 1 AND h.commodity = 'CEMT'),
+g AS (SELECT s.station, CAST(d.day AS DATE) AS day FROM (SELECT DISTINCT station FROM m) s,
+      (SELECT unnest(generate_series(DATE '{WINDOW_START}', DATE '{WINDOW_END}', INTERVAL 1 DAY)) AS day) d),
+c AS (SELECT g.station, g.day, COUNT(m.raised) AS open_demands, CAST(COALESCE(SUM(m.qty), 0) AS BIGINT) AS open_qty,
+             CAST(g.day - MIN(m.raised) AS INTEGER) AS oldest_days
+      FROM g LEFT JOIN m ON m.station = g.station AND m.raised <= g.day AND (m.met IS NULL OR m.met > g.day)
+                        AND (m.expires IS NULL OR m.expires >= g.day)
+      GROUP BY g.station, g.day)
+SELECT c.*, f.close AS backlog FROM c LEFT JOIN ({FEATURES_FLOORED_SQL}) f ON f.station = c.station AND f.day = c.day"""

@@ -35,7 +35,8 @@ def test_job_matches_statement(spark, small_dir, con, fn, statement):
 
 
 ODD = ["extract_demand", "features_floored", "features_signed", "ingest_demand_extract", "duplicate_extract_rows",
-       "archive_live_conflicts", "score_previous_forecast", "history_duplicate_keys", "worst_forecast_days"]
+       "archive_live_conflicts", "score_previous_forecast", "history_duplicate_keys", "worst_forecast_days",
+       "open_demand_by_day"]
 
 
 @pytest.mark.parametrize("name", ODD)
