@@ -5,7 +5,9 @@ files with Structured Streaming and write through ``foreachBatch``. Every
 micro-batch writes only into a partition named by its batch id, overwriting it,
 so a batch replayed after a failure replaces its own output: together with the
 checkpoint this gives each input row exactly one effect, and a restart resumes
-where the last committed batch ended.
+where the last committed batch ended. Every ``MERGE_EVERY`` batches, what is
+stored is merged into one row per key, and later reads start from there; older
+partitions are no longer read and may be deleted.
 
 * ``start_daily_flows``: a stateful streaming aggregation per ``(station, day)``
   in update mode; each batch stores the new totals of the keys it changed, and
@@ -13,7 +15,7 @@ where the last committed batch ended.
   because rows for past days must still count; the state holds one entry per
   station and day.
 * ``start_floored_backlog``: each batch stores its partial sums per
-  ``(station, day)`` in an append-only log, then recomputes the backlog of the
+  ``(station, day)`` in a log, then recomputes the backlog of the
   stations it touched over the whole window (a late row changes every later day
   of its station) and stores that version of those stations.
 """
@@ -21,6 +23,7 @@ where the last committed batch ended.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +35,8 @@ from rakecast.operators import series as se
 from rakecast.streaming.ingest import MAX_FILE_AGE
 
 DateLike = str | dt.date
+MERGE_EVERY = 20
+KEY = ["station", "day"]
 
 
 def read_demand_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,16 +47,38 @@ def read_demand_stream(spark: SparkSession, folder: str, files_per_batch: int |
     return reader.parquet(folder)
 
 
-def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+def _write(df: DataFrame, path: str, batch_id: int, merged: bool) -> None:
+    (df.withColumns({"merged": F.lit(merged), "batch_id": F.lit(batch_id).cast("long")}).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("merged", "batch_id").parquet(path))
 
 
-def latest_versions(spark: SparkSession, path: str, key: list[str], schema: str) -> DataFrame:
-    """The newest stored version of every key."""
-    stored = spark.read.schema(f"{schema}, batch_id long").parquet(path)
-    w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    return stored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
+def stored_since_merge(spark: SparkSession, path: str, schema: str, batch_id: int | None = None) -> DataFrame:
+    """The rows of the last merge and of the batches after it, as they stood in ``batch_id`` (default: now)."""
+    stored = spark.read.schema(f"{schema}, merged boolean, batch_id long").parquet(path)
+    if batch_id is not None:
+        stored = stored.where((F.col("batch_id") < batch_id) | ((F.col("batch_id") == batch_id) & ~F.col("merged")))
+    last = stored.where("merged").agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return stored
+    return stored.where((F.col("merged") & (F.col("batch_id") == last)) | (~F.col("merged") & (F.col("batch_id") > last)))
+
+
+def latest(stored: DataFrame) -> DataFrame:
+    """The newest stored version of every station and day."""
+    w = Window.partitionBy(*KEY).orderBy(F.col("batch_id").desc())
+    return stored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "merged", "batch_id")
+
+
+def total(stored: DataFrame) -> DataFrame:
+    """Stored partial sums of every station and day, added up."""
+    return stored.groupBy(*KEY).agg(F.sum("demand").alias("demand"), F.sum("met").alias("met"))
+
+
+def _store(rows: DataFrame, path: str, batch_id: int, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Store a batch's rows and, every MERGE_EVERY batches, all that is stored as one row per key."""
+    _write(rows, path, batch_id, merged=False)
+    if (batch_id + 1) % MERGE_EVERY == 0:
+        _write(merge(stored_since_merge(rows.sparkSession, path, schema, batch_id)), path, batch_id, merged=True)
 
 
 def _start(stream: DataFrame, checkpoint: str, once: bool, name: str, batch_fn, mode: str = "append") -> StreamingQuery:
@@ -71,16 +98,16 @@ def start_daily_flows(rows: DataFrame, table: str, checkpoint: str, once: bool =
     agg = m.groupBy("station", "day").agg(F.sum("demand").alias("demand"), F.sum("met").alias("met"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        _write_version(batch.select("station", "day", "demand", "met"), table, batch_id)
+        _store(batch.select(*KEY, "demand", "met"), table, batch_id, FLOWS_SCHEMA, latest)
+
     return _start(agg, checkpoint, once, "daily_flows", store, mode="update")
 
 
 def current_daily_flows(spark: SparkSession, table: str) -> DataFrame:
-    return latest_versions(spark, table, ["station", "day"], FLOWS_SCHEMA)
+    return latest(stored_since_merge(spark, table, FLOWS_SCHEMA))
 
 
 BACKLOG_SCHEMA = "station string, day date, close bigint, signed_close bigint"
-DELTA_SCHEMA = "station string, day date, demand bigint, met bigint"
 
 
 def start_floored_backlog(rows: DataFrame, folder: str, checkpoint: str, start: DateLike, end: DateLike,
@@ -92,21 +119,17 @@ def start_floored_backlog(rows: DataFrame, folder: str, checkpoint: str, start:
         spark = batch.sparkSession
         picked = se.filter_commodity(batch, commodities)
         deltas = se.daily_flows(picked, start, end)
-        _write_version(deltas, deltas_path, batch_id)
-        log = spark.read.schema(f"{DELTA_SCHEMA}, batch_id long").parquet(deltas_path)
+        _store(deltas, deltas_path, batch_id, FLOWS_SCHEMA, total)
+        log = stored_since_merge(spark, deltas_path, FLOWS_SCHEMA, batch_id)
         touched = log.where(F.col("batch_id") == batch_id).select("station").distinct()
-        upto = log.where(F.col("batch_id") <= batch_id).join(touched, "station", "left_semi")
-        flows = upto.groupBy("station", "day").agg(F.sum("demand").alias("demand"), F.sum("met").alias("met"))
+        flows = total(log.join(touched, "station", "left_semi"))
         dense = se.densify(flows, start, end)
         both = bl.floored_and_signed(dense).select("station", "day", "close", "signed_close")
-        _write_version(both, backlog_path, batch_id)
+        _store(both, backlog_path, batch_id, BACKLOG_SCHEMA, latest)
 
     return _start(rows.select(*schemas.DEMAND_COLUMNS), checkpoint, once, "floored_backlog", store)
 
 
 def current_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """The latest recomputed backlog of every station (all of its days come from one version)."""
-    stored = spark.read.schema(f"{BACKLOG_SCHEMA}, batch_id long").parquet(f"{folder}/backlog")
-    newest = stored.groupBy("station").agg(F.max("batch_id").alias("batch_id"))
-    return stored.join(newest, ["station", "batch_id"], "left_semi").select("station", "day", "close",
-                                                                            "signed_close")
+    return latest(stored_since_merge(spark, f"{folder}/backlog", BACKLOG_SCHEMA))

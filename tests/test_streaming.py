@@ -73,3 +73,19 @@ def test_a_file_dated_long_before_the_others_counts(spark, tmp_path):
         seen = {f.name for f in src.glob("*.parquet")}
         flows.start_daily_flows(flows.read_demand_stream(spark, str(src)), table, cp).awaitTermination()
     assert {r.day.day for r in flows.current_daily_flows(spark, table).collect() if r.day} == {1, 2}
+
+
+def test_merged_tables_stay_right_and_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(flows, "MERGE_EVERY", 2)
+    src, table, out = str(tmp_path / "in"), str(tmp_path / "table"), str(tmp_path / "out")
+    for k in range(5):
+        _rows(spark, [("A", D(2020, 5, 1), D(2020, 5, 2), 1 + k), ("B" if k else "C", D(2020, 5, 2), None, 3)]).coalesce(1).write.mode("append").parquet(src)
+        flows.start_daily_flows(flows.read_demand_stream(spark, src), table, f"{table}-cp").awaitTermination()
+        flows.start_floored_backlog(flows.read_demand_stream(spark, src), out, f"{out}-cp", "2020-05-01", "2020-05-02").awaitTermination()
+    got = {(r.station, r.day.day): (r.demand, r.met) for r in flows.current_daily_flows(spark, table).collect() if r.day}
+    assert got == {("A", 1): (15, 0), ("A", 2): (0, 15), ("B", 2): (12, 0), ("C", 2): (3, 0)}
+    backlog = {(r.station, r.day.day): (r.close, r.signed_close) for r in flows.current_backlog(spark, out).collect()}
+    assert backlog == {("A", 1): (15, 15), ("A", 2): (0, 0), ("B", 1): (0, 0), ("B", 2): (12, 12), ("C", 1): (0, 0), ("C", 2): (3, 3)}
+    for path, schema in ((table, flows.FLOWS_SCHEMA), (f"{out}/deltas", flows.FLOWS_SCHEMA), (f"{out}/backlog", flows.BACKLOG_SCHEMA)):
+        read = flows.stored_since_merge(spark, path, schema).select("merged", "batch_id").distinct().collect()
+        assert len([r for r in read if r.merged]) == 1 and len(read) <= 2
