@@ -2,7 +2,8 @@
 
 Every word of the learning documents is counted. The most frequent words, and groups of the other
 words by their last letters, are the symbols of a recurrent network; within its group, a word has
-the share that its count gives it, with one place for words never seen.
+the share that its count gives it, with one place for words never seen. The network learns from
+every learning document: Spark tasks train copies on parts of the corpus, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -25,12 +26,17 @@ from rakecast.sources.tables import read_table
 GROUPS = 64
 CLASSES, WIDTH, HIDDEN = 32, 32, 16
 FREQUENT = CLASSES * WIDTH - GROUPS
-SAMPLE_BLOCKS = 2
-#: Asks for the counts of the frequent words.
-FREQUENT_BLOCK = -2
+#: Most tokens that one copy of the network learns from between two averages.
+PART_TOKENS = 2_000_000
+#: The texts of a block are dealt over so many parts, in runs of at most LONGEST tokens.
+MIXED, LONGEST = 16, 1 << 16
+#: Weights are averaged in so many slices, each by one task.
+SLICES = 16
 END = np.uint64(0xE11D << 48)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+DEALT_SCHEMA = "round int, part int, block bigint, size bigint, packed binary"
+DEALT_TYPE = pa.schema([("round", pa.int32()), ("part", pa.int32()), ("block", pa.int64()), ("size", pa.int64()), ("packed", pa.binary())])
 RESULT = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
           "base_score double, score double")
 
@@ -82,36 +88,77 @@ def symbols_of(keys: np.ndarray, frequent: np.ndarray, symbols: np.ndarray) -> t
     return np.where(own, symbols[at], group_symbol(keys)), own
 
 
-def group_sizes(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Of a bucket: tokens and distinct seen words of each group."""
+def word_summary(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Of a bucket: tokens and distinct seen words of each group, the most frequent keys and their counts."""
     group, seen = (keys & np.uint64(GROUPS - 1)).astype(np.int64), counts > 0
-    return np.concatenate([np.bincount(group, counts, GROUPS), np.bincount(group[seen], minlength=GROUPS)]).astype(np.int64)
-
-
-def learn(sample: list[dict], is_held: Callable) -> tuple[np.ndarray, np.ndarray, Network]:
-    """Frequent words of the sample's learning documents, their symbols, and the network fitted on them."""
-    parts = []
-    for row in sample:
-        keys, edges = tokens_of(row)
-        parts.append(keys[np.repeat(~is_held(row["ids"]), np.diff(edges))])
-    keys = np.concatenate([np.array([END]), *parts])
-    distinct, counts = np.unique(keys, return_counts=True)
-    counts[distinct == END] = len(keys)
-    top = np.argsort(-counts, kind="stable")[:FREQUENT]
-    symbols = spread(np.argsort(np.argsort(-counts[top], kind="stable"), kind="stable"))
-    order = np.argsort(distinct[top])
-    frequent, symbols = distinct[top][order], symbols[order]
-    start = int(symbols[np.searchsorted(frequent, END)])
-    text = symbols_of(keys[1:], frequent, symbols)[0]
-    net = start_from(new_network(CLASSES, WIDTH, HIDDEN), np.bincount(text, minlength=CLASSES * WIDTH))
-    return frequent, symbols, train(net, text, start) if len(text) else net
-
-
-def score_documents(docs: DataFrame, is_held: Callable = held_out, sample_blocks: int = SAMPLE_BLOCKS) -> DataFrame:
+    top = np.argsort(np.where(keys == END, -np.inf, -counts), kind="stable")[:FREQUENT]
+    most = np.zeros((2, FREQUENT), np.int64)
+    most[:, : len(top)] = keys[top].view(np.int64), counts[top]
+    return np.concatenate([np.bincount(group, counts, GROUPS), np.bincount(group[seen], minlength=GROUPS), most.ravel()], dtype=np.int64, casting="unsafe")
+
+
+def frequent_words(summaries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most frequent keys of all buckets, sorted, their counts and their symbols; END is always one."""
+    most = summaries[:, 2 * GROUPS:].reshape(-1, 2, FREQUENT)
+    keys, counts = np.ascontiguousarray(most[:, 0]).view(np.uint64).ravel(), most[:, 1].ravel()
+    word = (counts > 0) & (keys != END)
+    top = np.lexsort((keys[word], -counts[word]))[: FREQUENT - 1]
+    found = np.append(END, keys[word][top])
+    order = np.argsort(found)
+    return found[order], np.append(counts[keys == END].sum(), counts[word][top])[order], spread(order)
+
+
+def fit(blocks: DataFrame, net: Network, frequent: np.ndarray, symbols: np.ndarray, is_held: Callable, rounds: int) -> Network:
+    """``net`` after learning from every learning document in ``blocks``.
+
+    The documents of all blocks are dealt over 2**rounds - 1 parts. One part is learned first; then
+    two copies of the network learn from a part each and are averaged, then four, and so on.
+    """
+    parts, start = 2**rounds - 1, int(symbols[np.searchsorted(frequent, END)])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            keys, edges = tokens_of(row)
+            text = symbols_of(keys, frequent, symbols)[0].astype(np.uint16)
+            run = np.repeat(np.arange(len(edges) - 1), np.diff(edges)) + np.arange(len(keys)) // LONGEST
+            part = np.random.default_rng(row["block"]).integers(parts, size=MIXED)[run % MIXED]
+            part[np.repeat(is_held(row["ids"]), np.diff(edges))] = -1
+            for k in np.unique(part[part >= 0]).tolist():
+                own = text[part == k]
+                yield pa.RecordBatch.from_pylist([{"round": (k + 1).bit_length() - 1, "part": k, "block": row["block"], "size": len(own),
+                                                   "packed": pa.compress(own.tobytes(), codec="zstd", asbytes=True)}], schema=DEALT_TYPE)
+
+    dealt = write_and_read(blocks.sparkSession, blocks.mapInArrow(deal, DEALT_SCHEMA), "dealt_texts", partition_by=["round"])
+    edges = np.cumsum([w.size for w in net])[:-1]
+
+    def learn(table: pa.Table) -> pa.Table:
+        rows = sorted(table.to_pylist(), key=lambda r: r["block"])
+        text = np.concatenate([np.frombuffer(pa.decompress(r["packed"], decompressed_size=2 * r["size"], codec="zstd", asbytes=True), np.uint16) for r in rows])
+        weights = np.concatenate([w.ravel() for w in train(net, text.astype(np.int64), start)])
+        return pa.table({"slice": pa.array(range(SLICES), pa.int32()), "part": pa.array([rows[0]["part"]] * SLICES, pa.int32()),
+                         "size": pa.array([len(text)] * SLICES, pa.int64()),
+                         "weights": pa.array([w.tobytes() for w in np.array_split(weights, SLICES)], pa.binary())})
+
+    def average(table: pa.Table) -> pa.Table:
+        rows = sorted(table.to_pylist(), key=lambda r: r["part"])
+        mean = np.average([np.frombuffer(r["weights"], np.float32) for r in rows], axis=0, weights=[r["size"] for r in rows])
+        return pa.table({"slice": pa.array([rows[0]["slice"]], pa.int32()), "weights": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
+
+    for k in range(rounds):
+        copies = (dealt.where(F.col("round") == k).drop("round").repartition(2**k, "part").groupBy("part")
+                  .applyInArrow(learn, "slice int, part int, size bigint, weights binary"))
+        means = copies.groupBy("slice").applyInArrow(average, "slice int, weights binary").collect()
+        if means:
+            flat = np.frombuffer(b"".join(r.weights for r in sorted(means, key=lambda r: r.slice)), np.float32)
+            net = Network(*(w.reshape(old.shape) for w, old in zip(np.split(flat, edges), net, strict=True)))
+    return net
+
+
+def score_documents(docs: DataFrame, is_held: Callable = held_out, part_tokens: int = PART_TOKENS) -> DataFrame:
     """Scores of each row of ``docs`` (doc_id, text): log10 probabilities of the whole text and its end.
 
     Documents for which ``is_held`` (ids to booleans) is true are never learned from. All others
-    are counted; the network is fitted on those among ``sample_blocks`` blocks of about 4 MB.
+    are counted, and the network is fitted on them in parts of at most about ``part_tokens`` tokens.
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in learning), train_tokens,
     base_score (by counts alone, add-one smoothed) and score. Null and empty texts are a single
     end; repeated rows score alike; no rows give no rows.
@@ -119,9 +166,6 @@ def score_documents(docs: DataFrame, is_held: Callable = held_out, sample_blocks
     spark = docs.sparkSession
     blocks = store_blocks(docs)
     buckets = buckets_for(blocks, 1 / 25)
-    chosen = [r.block for r in blocks.select("block").orderBy(F.xxhash64("block")).limit(sample_blocks).collect()]
-    sample = [r.asDict() for r in blocks.where(F.col("block").isin(chosen)).orderBy("block").collect()]
-    frequent, symbols, network = learn(sample, is_held)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
@@ -131,20 +175,21 @@ def score_documents(docs: DataFrame, is_held: Callable = held_out, sample_blocks
             counts = np.bincount(back[learned], minlength=len(distinct)).astype(np.uint32)
             yield asks(row["block"], distinct, counts, buckets)
 
-    def ask_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield asks(FREQUENT_BLOCK, frequent, np.zeros(len(frequent), np.uint32), buckets)
-
-    questions = blocks.mapInArrow(count, ASK_SCHEMA).union(spark.range(0, 1, 1, 1).mapInArrow(ask_frequent, ASK_SCHEMA))
-    told = answered(questions, buckets, np.uint32, lambda n: n.astype(np.uint32), group_sizes)
+    told = answered(blocks.mapInArrow(count, ASK_SCHEMA), buckets, np.uint32, lambda n: n.astype(np.uint32), word_summary)
     told = write_and_read(spark, told, "word_counts")
-    known = {r.block: r.answers for r in told.where(F.col("block") < 0).collect()}
-    sizes = joined_answers(known.get(SUMMARY), np.int64).reshape(-1, 2, GROUPS).sum(0)
+    summary = [r.answers for r in told.where(F.col("block") == SUMMARY).collect()]
+    summaries = joined_answers(summary[0] if summary else None, np.int64).reshape(-1, 2 * (GROUPS + FREQUENT))
+    sizes = summaries[:, : 2 * GROUPS].sum(0).reshape(2, GROUPS)
     n_tokens, n_words = int(sizes[0].sum()), int(sizes[1].sum())
-    own = joined_answers(known.get(FREQUENT_BLOCK), np.uint32).astype(np.int64)
+    frequent, own, symbols = frequent_words(summaries)
     group = (frequent & np.uint64(GROUPS - 1)).astype(np.int64)
     left = sizes.sum(0) - np.bincount(group, own + (own > 0), GROUPS)
+    shares = np.zeros(CLASSES * WIDTH)
+    shares[symbols] = own
+    shares[group_symbol(np.arange(GROUPS, dtype=np.uint64))] = sizes[0] - np.bincount(group, own, GROUPS)
+    network = start_from(new_network(CLASSES, WIDTH, HIDDEN), shares)
+    if n_tokens:
+        network = fit(blocks, network, frequent, symbols, is_held, (n_tokens // part_tokens + 1).bit_length())
     model = spark.sparkContext.broadcast(Model(frequent, symbols, np.log(left + 1), network))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

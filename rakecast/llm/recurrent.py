@@ -119,7 +119,9 @@ def window_slopes(net: Network, before: np.ndarray, target: np.ndarray, h: np.nd
         to_states += old.T @ d_a
         back = (d * keep + d_a @ net.states.T) * (before[t] != start)[:, None]
     to_inputs = np.zeros_like(net.inputs)
-    np.add.at(to_inputs, before.ravel(), to_x.reshape(-1, 3 * n))
+    order = np.argsort(before, axis=None, kind="stable")
+    used, first = np.unique(before.ravel()[order], return_index=True)
+    to_inputs[used] = np.add.reduceat(to_x.reshape(-1, 3 * n)[order], first, axis=0)
     return float(loss), Network(to_inputs, to_states, slopes[0], slopes[1]), h
 
 
@@ -127,9 +129,9 @@ def train(net: Network, symbols: np.ndarray, start: int, streams: int | None = N
           rate: float = 0.01) -> Network:
     """Fit by Adam on texts that stand one after the other, each ended by the symbol ``start``.
 
-    By default up to 64 streams run side by side, and short inputs are passed up to ten times.
+    By default up to 256 streams run side by side, and short inputs are passed up to ten times.
     """
-    streams = max(1, min(streams or max(4, min(64, len(symbols) // (200 * STEPS))), len(symbols) // STEPS))
+    streams = max(1, min(streams or max(4, min(256, len(symbols) // (200 * STEPS))), len(symbols) // STEPS))
     passes = passes or max(1, min(10, 300_000 // len(symbols)))
     length = len(symbols) // streams
     target = symbols[: streams * length].reshape(streams, length).T

@@ -63,5 +63,16 @@ def test_counts_and_held_out_likelihood(spark):
     assert sum(r.score for r in unseen) > 0.8 * sum(r.base_score for r in unseen)
 
 
+def test_learns_word_order_of_every_part_of_the_corpus(spark):
+    # made-up languages: each stands in a block of its own and has ten words in a fixed order
+    rows = [(i, " ".join(f"w{i // 60}x{(i + k) % 10}" for k in range(50))) for i in range(720)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(12, "doc_id")
+    for part_tokens in (1_000_000, 10_000):
+        unseen = [r for r in score_documents(docs, part_tokens=part_tokens).collect() if r.held_out]
+        for language in range(12):
+            own = [r for r in unseen if r.doc_id // 60 == language]
+            assert own and sum(r.score for r in own) > 0.5 * sum(r.base_score for r in own)
+
+
 def test_no_rows(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
