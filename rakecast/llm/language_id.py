@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rakecast.llm.texts import chunks
@@ -56,20 +56,25 @@ def grams(points: np.ndarray) -> Iterator[np.ndarray]:
         yield mixed >> np.uint32(32 - BITS)
 
 
-def train(texts: list[bytes], labels: list[str], passes: int = 3, rate: float = 0.5, l1: float = 2e-3,
+def train(texts: list[bytes], labels: list[str], totals: dict[str, int] | None = None, passes: int = 3, rate: float = 0.5, l1: float = 2e-3,
           l2: float = 1e-3, seed: int = 1) -> Model:
-    """Fit the model on labelled texts; every fifth row only sets the temperature."""
+    """Fit the model on labelled texts; every fifth row of a language only sets the temperature.
+
+    ``totals`` has the number of texts of each language where ``texts`` has other shares; the bias follows it.
+    """
     languages = sorted(set(labels))
     target = np.array([languages.index(x) for x in labels])
     rows = []
     for text in texts:
         points, _ = characters([text])
         ids, counts = np.unique(np.concatenate(list(grams(points))), return_counts=True)
-        rows.append((ids, counts / (len(ORDERS) * len(points))))
+        rows.append((ids.astype(np.uint16), (counts / (len(ORDERS) * len(points))).astype(np.float32)))
     found = np.bincount(np.concatenate([ids for ids, _ in rows]), minlength=1 << BITS)
     idf = np.log((1 + len(rows)) / (1 + found)) + 1
-    held = np.arange(len(rows)) % 5 == 4
     size = len(languages)
+    held = np.zeros(len(rows), bool)
+    for k in range(size):
+        held[np.flatnonzero(target == k)[4::5]] = True
     z, n = np.zeros((1 << BITS, size)), np.zeros((1 << BITS, size))
     bias = np.log((np.bincount(target[~held], minlength=size) + 1) / (np.sum(~held) + size))
     rng = np.random.default_rng(seed)
@@ -97,6 +102,9 @@ def train(texts: list[bytes], labels: list[str], passes: int = 3, rate: float =
         logits = np.array([rows[i][1] @ table[rows[i][0]] + bias for i in np.flatnonzero(held)])
         loss = {t: -np.log(chances(logits / t)[np.arange(len(logits)), target[held]] + 1e-12).mean() for t in np.geomspace(0.05, 20, 60)}
         temperature = float(min(loss, key=loss.get))
+    if totals:
+        true, drawn = np.array([totals[x] for x in languages]), np.bincount(target, minlength=size)
+        bias = bias + temperature * np.log(true / true.sum() * drawn.sum() / drawn)
     return Model(languages, table.astype(np.float32), bias, temperature)
 
 
@@ -120,25 +128,31 @@ def predict(model: Model, texts: list[bytes], letters: np.ndarray) -> tuple[np.n
 
 
 def sample(docs: DataFrame, rows: int, longest: int) -> DataFrame:
-    """About ``rows`` labelled texts of at most ``longest`` characters, chosen by a hash of their id."""
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.char_length("text") <= longest))
-    n = usable.count()
-    part = int(min(1.0, 1.2 * rows / max(n, 1)) * 1_000_000)
+    """Up to ``rows`` labelled texts of each language, chosen by a hash of their id, and the language's number of texts (total).
+
+    Of a longer text, the first ``longest`` characters are taken.
+    """
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    totals = usable.groupBy("lang").agg(F.count("*").alias("total"))
     order = F.xxhash64("doc_id", F.lit("language sample"))
-    return usable.where(F.pmod(order, F.lit(1_000_000)) < part).orderBy(order, "text", "lang").limit(rows).select("text", "lang")
+    # twice the rows needed, so that chance leaves no language short and few rows are sorted
+    drawn = usable.join(F.broadcast(totals), "lang").where(F.pmod(order, F.lit(1 << 40)) < F.lit(2.0 * rows * (1 << 40)) / F.col("total"))
+    drawn = drawn.select("lang", "total", order.alias("order"), F.substring("text", 1, longest).alias("text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
+    return drawn.withColumn("rank", rank).where(F.col("rank") <= rows).orderBy("order", "text", "lang").select("text", "lang", "total")
 
 
-def identify(docs: DataFrame, training: DataFrame, rows: int = 3000, longest: int = 8000) -> DataFrame:
+def identify(docs: DataFrame, training: DataFrame, rows: int = 1000, longest: int = 8000) -> DataFrame:
     """doc_id, lang_pred and score for each row of ``docs`` (doc_id, text).
 
-    The model learns from at most ``rows`` labelled texts of ``training`` (doc_id, text, lang) of
-    at most ``longest`` characters. Texts that are null or have no letter, and all texts if nothing
+    The model learns from at most ``rows`` labelled texts of each language in ``training`` (doc_id,
+    text, lang), and from at most ``longest`` characters of each. Texts that are null or have no letter, and all texts if nothing
     is labelled, get ``und`` with score 0. Other columns of ``docs`` are kept.
     """
     spark = docs.sparkSession
     ship_package(spark)
     learned = sample(training, rows, longest).collect()
-    model = train([r.text.encode() for r in learned], [r.lang for r in learned]) if learned else None
+    model = train([r.text.encode() for r in learned], [r.lang for r in learned], {r.lang: r.total for r in learned}) if learned else None
     shared = spark.sparkContext.broadcast(model)
     schema = docs.drop("text").schema.add("lang_pred", "string").add("score", "double")
 

@@ -20,3 +20,16 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert got[None].lang_pred == "aa" and all(0 <= r.score <= 1 for r in got.values())
     assert {r.lang_pred for r in identify(asked, learned.limit(0)).collect()} == {"und"}
     assert identify(asked.limit(0), learned).count() == 0
+
+
+def test_rare_languages_and_long_texts_are_learned(spark):
+    # made-up languages: bb has 6 of 6,012 texts, and cc has long texts only
+    rng = random.Random(2)
+    speech = {"aa": ["the", "thing", "was", "er"], "bb": ["der", "ung", "keit", "Über"], "cc": ["que", "ción", "ñ", "las"]}
+    text = lambda lang, n: " ".join(rng.choice(speech[lang]) for _ in range(n))
+    rows = [text("aa", 20) for _ in range(6000)], [text("bb", 20) for _ in range(6)], [text("cc", 4000) for _ in range(6)]
+    learned = [(t, lang) for lang, texts in zip(speech, rows, strict=True) for t in texts]
+    training = spark.createDataFrame([(i, *r) for i, r in enumerate(learned)], "doc_id long, text string, lang string")
+    asked = [(i, text(lang, 30), lang) for i, lang in enumerate([*speech] * 10)]
+    got = identify(spark.createDataFrame(asked, training.schema), training, rows=200).collect()
+    assert [r.lang_pred for r in sorted(got, key=lambda r: r.doc_id)] == [lang for _, _, lang in asked]
