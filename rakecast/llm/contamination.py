@@ -1,9 +1,10 @@
 """Benchmark passages in documents, by a positional inverted index in SQL functions only.
 
-The index holds, for each word that is the rarest of some benchmark window, every place where a
-document has it, with the words around. A window is looked up by its rarest word; its place, less
-the word's offset in the window, is where the window would start, and the words there decide
-whether it is an exact phrase or merely has most of its words nearby.
+The index holds, for each word that is among the rarest of some benchmark window, every place where
+a document has it, with the words around. A window is looked up by one word more than a near match
+may lack, so that each match has at least one of them. A word's place, less its offset in the
+window, is where the window would start; the words there decide whether it is an exact phrase or
+merely has most of its words nearby, and places found by several words count once.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ def matches(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW, near: float
 
     Returns key1 and key2 (a key of the text), item_id, start and size (in words) and kind:
     ``exact`` for the phrase itself, ``near`` where at least the part ``near`` of its distinct words
-    stands in the same place in any order. Equal texts are found once for each row.
+    stands in the same place in any order. Equal texts are found once.
     """
     spark = docs.sparkSession
     windows = write_and_read(spark, benchmark_windows(benchmark, n), "benchmark_windows")
@@ -74,16 +75,17 @@ def matches(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW, near: float
     tokens = keyed(docs).select(F.explode("words").alias("term"))
     counts = tokens.join(F.broadcast(terms) if is_small(terms) else terms, "term").groupBy("term").count()
     counts = write_and_read(spark, counts, "term_counts")
-    placed = windows.select("item_id", "window", F.posexplode("window").alias("offset", "term")).join(counts, "term")
-    by_rarity = Window.partitionBy("item_id", "window").orderBy("count", "term", "offset")
-    complete = placed.withColumn("rank", F.row_number().over(by_rarity)).where("rank = 1")
+    placed = windows.select("item_id", "window", F.posexplode("window").alias("offset", "term")).join(counts, "term", "left")
+    by_rarity = Window.partitionBy("item_id", "window").orderBy(F.coalesce("count", F.lit(0)), "term")
+    distinct = F.size(F.array_distinct("window"))
+    complete = placed.withColumn("rank", F.dense_rank().over(by_rarity)).where(F.col("rank") <= distinct - F.ceil(near * distinct) + 1).where("count > 0")
     lookups = write_and_read(spark, complete.select("term", "offset", "item_id", "window"), "lookups")
-    postings = postings_of(docs, lookups.select("term").distinct(), n)
+    postings = write_and_read(spark, postings_of(docs, lookups.select("term").distinct(), n), "postings")
     found = postings.join(lookups, "term").withColumn("start", F.col("at") - F.col("offset")).where(F.col("start") >= 0)
     there = F.slice("around", F.greatest(F.col("start") - F.col("begin") + 1, F.lit(1)), F.size("window"))
     shared = F.size(F.array_intersect(there, "window")) >= near * F.size(F.array_distinct("window"))
     kind = F.when(there == F.col("window"), "exact").when(shared, "near")
-    return found.select("key1", "key2", "item_id", "start", F.size("window").alias("size"), kind.alias("kind")).where("kind is not null")
+    return found.select("key1", "key2", "item_id", "start", F.size("window").alias("size"), kind.alias("kind")).where("kind is not null").distinct()
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW) -> DataFrame:

@@ -1,6 +1,7 @@
 """Benchmark matches against a brute-force search."""
 
 import hashlib
+import itertools
 import random
 import re
 
@@ -54,3 +55,13 @@ def test_near_matches_and_empty_tables(spark):
     assert [(r.doc_id, r.n_hit, r.n_near) for r in contamination(docs, bench).orderBy("doc_id").collect()] == [(1, 0, 1), (2, 0, 0)]
     assert contamination(docs, bench.limit(0)).where("n_hit + n_near > 0").count() == 0
     assert contamination(docs.limit(0), bench).count() == 0
+
+
+def test_near_matches_whichever_words_are_changed(spark):
+    item = "one two three four five six seven eight nine ten".split()
+    changed = [c for n in (1, 2, 3) for c in itertools.combinations(range(10), n)]
+    rows = [(i, " ".join("other" if k in c else w for k, w in enumerate(item))) for i, c in enumerate(changed)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: (r.n_hit, r.n_near) for r in contamination(docs, bench).collect()}
+    assert got == {i: (0, int(len(c) < 3)) for i, c in enumerate(changed)}
