@@ -20,7 +20,8 @@ from rakecast.sources.store import write_and_read
 
 BLOCK_BYTES = 4 << 20
 BUCKET_KEYS = 2_000_000
-SUMMARY = -1
+#: The summaries of so many buckets stand in one row.
+SUMMARIES = 256
 BLOCK_SCHEMA = "block bigint, ids array<bigint>, sizes array<bigint>, size bigint, packed binary"
 ASK_SCHEMA = "block bigint, bucket int, keys binary, notes binary"
 
@@ -78,10 +79,11 @@ def buckets_for(blocks: DataFrame, keys_per_byte: float) -> int:
 
 def asks(block: int, keys: np.ndarray, notes: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Questions of one block: sorted distinct keys with a note (uint8 or uint32) for each, by the bucket that owns them."""
-    width = (1 << 64) // buckets + 1
-    edges = np.searchsorted(keys, np.array([k * width for k in range(buckets)], np.uint64)).tolist() + [len(keys)]
-    full = [k for k in range(buckets) if edges[k + 1] > edges[k]]
-    part = lambda x: pa.array([x[edges[k]: edges[k + 1]].tobytes() for k in full], pa.binary())
+    width = np.uint64(min((1 << 64) // buckets + 1, (1 << 64) - 1))
+    owner = np.minimum(keys // width, np.uint64(buckets - 1)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(owner, prepend=-1))
+    full, ends = owner[starts], np.append(starts, len(keys))[1:]
+    part = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], pa.binary())
     return pa.RecordBatch.from_arrays(
         [pa.array([block] * len(full), pa.int64()), pa.array(full, pa.int32()), part(keys), part(notes)],
         names=["block", "bucket", "keys", "notes"])
@@ -92,7 +94,7 @@ def answered(questions: DataFrame, buckets: int, note: type, answer: Callable[[n
     """(block, answers): what ``answer`` returns for each key of a block, as an array of (bucket, values).
 
     ``answer`` gets the sums of the notes of equal keys. ``summary`` gets each bucket's distinct
-    keys and their sums; what it returns, of a fixed length, is the answer to block SUMMARY.
+    keys and their sums; what it returns stands in rows with negative blocks, SUMMARIES buckets in each.
     """
 
     def run(table: pa.Table) -> pa.Table:
@@ -105,7 +107,7 @@ def answered(questions: DataFrame, buckets: int, note: type, answer: Callable[[n
         values = [found[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
         asked, bucket = table["block"].to_pylist(), table["bucket"].to_pylist()
         if summary:
-            asked, bucket, values = [*asked, SUMMARY], [*bucket, bucket[0]], [*values, summary(keys, total).tobytes()]
+            asked, bucket, values = [*asked, -1 - bucket[0] // SUMMARIES], [*bucket, bucket[0]], [*values, summary(keys, total).tobytes()]
         return pa.table({"block": pa.array(asked, pa.int64()), "bucket": pa.array(bucket, pa.int32()), "values": pa.array(values, pa.binary())})
 
     replies = (questions.repartition(buckets, "bucket").groupBy("bucket")

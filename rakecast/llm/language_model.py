@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rakecast.llm.blocks import (ASK_SCHEMA, SUMMARY, answered, asks, buckets_for, joined_answers, rows_of, store_blocks, texts_of)
+from rakecast.llm.blocks import (ASK_SCHEMA, answered, asks, buckets_for, joined_answers, rows_of, store_blocks, texts_of)
 from rakecast.llm.recurrent import Network, new_network, score, start_from, train
 from rakecast.llm.texts import split_words, sums, word_hashes
 from rakecast.sources.store import write_and_read
@@ -58,11 +58,11 @@ def held_out(ids: list[int | None], parts: int = 7, part: int = 2) -> np.ndarray
 def tokens_of(row: dict) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all words, with END after each text, and where each text's keys start.
 
-    The low bits of a key are the group of the word, made from its last two bytes.
+    The low bits of a key are the group of the word, made from its last two bytes, or its only one.
     """
     w = split_words(texts_of(row))
     w = w._replace(blob=LOWER[w.blob])
-    last = w.blob[w.ends - 1].astype(np.uint64) * np.uint64(31) + w.blob[w.ends - 2]
+    last = w.blob[w.ends - 1].astype(np.uint64) * np.uint64(31) + np.where(w.ends - w.starts > 1, w.blob[w.ends - 2], 0).astype(np.uint64)
     keys = (word_hashes(w) & ~np.uint64(GROUPS - 1)) | (last * np.uint64(40503) >> np.uint64(5) & np.uint64(GROUPS - 1))
     edges = w.first + np.arange(len(w.first))
     out = np.full(edges[-1], END, np.uint64)
@@ -97,6 +97,32 @@ def word_summary(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.concatenate([np.bincount(group, counts, GROUPS), np.bincount(group[seen], minlength=GROUPS), most.ravel()], dtype=np.int64, casting="unsafe")
 
 
+def merged_summary(summaries: np.ndarray) -> np.ndarray:
+    """The summary, of the same size, of several buckets (rows) together."""
+    most = summaries[:, 2 * GROUPS:].reshape(-1, 2, FREQUENT)
+    keys, counts = most[:, 0].ravel(), most[:, 1].ravel()
+    top = np.lexsort((keys, np.where(keys == END.view(np.int64), -np.inf, -counts)))[:FREQUENT]
+    return np.concatenate([summaries[:, : 2 * GROUPS].sum(0), keys[top], counts[top]])
+
+
+def corpus_summary(told: DataFrame) -> np.ndarray:
+    """The summary of all buckets as at most SLICES rows, merged in two steps before the driver gets them."""
+    def merge(values: list[bytes]) -> bytes:
+        return merged_summary(np.frombuffer(b"".join(values), np.int64).reshape(-1, 2 * (GROUPS + FREQUENT))).tobytes()
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            yield pa.RecordBatch.from_pylist([{"slice": -row["block"] % SLICES, "values": merge([a["values"] for a in row["answers"]])}],
+                                             schema=pa.schema([("slice", pa.int32()), ("values", pa.binary())]))
+
+    def second(table: pa.Table) -> pa.Table:
+        return table.slice(0, 1).set_column(1, "values", pa.array([merge(table["values"].to_pylist())], pa.binary()))
+
+    parts = told.where(F.col("block") < 0).mapInArrow(first, "slice int, values binary")
+    rows = parts.groupBy("slice").applyInArrow(second, "slice int, values binary").collect()
+    return np.frombuffer(b"".join(r["values"] for r in rows), np.int64).reshape(-1, 2 * (GROUPS + FREQUENT))
+
+
 def frequent_words(summaries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The most frequent keys of all buckets, sorted, their counts and their symbols; END is always one."""
     most = summaries[:, 2 * GROUPS:].reshape(-1, 2, FREQUENT)
@@ -175,10 +201,9 @@ def score_documents(docs: DataFrame, is_held: Callable = held_out, part_tokens:
             counts = np.bincount(back[learned], minlength=len(distinct)).astype(np.uint32)
             yield asks(row["block"], distinct, counts, buckets)
 
-    told = answered(blocks.mapInArrow(count, ASK_SCHEMA), buckets, np.uint32, lambda n: n.astype(np.uint32), word_summary)
+    told = answered(blocks.mapInArrow(count, ASK_SCHEMA), buckets, np.uint32, lambda n: n, word_summary)
     told = write_and_read(spark, told, "word_counts")
-    summary = [r.answers for r in told.where(F.col("block") == SUMMARY).collect()]
-    summaries = joined_answers(summary[0] if summary else None, np.int64).reshape(-1, 2 * (GROUPS + FREQUENT))
+    summaries = corpus_summary(told)
     sizes = summaries[:, : 2 * GROUPS].sum(0).reshape(2, GROUPS)
     n_tokens, n_words = int(sizes[0].sum()), int(sizes[1].sum())
     frequent, own, symbols = frequent_words(summaries)
@@ -198,7 +223,7 @@ def score_documents(docs: DataFrame, is_held: Callable = held_out, part_tokens:
         for row in rows_of(batches):
             keys, edges = tokens_of(row)
             distinct, back = np.unique(keys, return_inverse=True)
-            counts = joined_answers(row["answers"], np.uint32)
+            counts = joined_answers(row["answers"], np.int64)
             ids, common = symbols_of(distinct, m.frequent, m.symbols)
             size = np.log(counts + 1.0)
             share = np.where(common, 0, size - m.shares[(distinct & np.uint64(GROUPS - 1)).astype(np.int64)])

@@ -8,7 +8,7 @@ from collections import Counter
 
 import numpy as np
 
-from rakecast.llm.language_model import score_documents
+from rakecast.llm.language_model import END, GROUPS, frequent_words, merged_summary, score_documents, word_summary
 from rakecast.llm.recurrent import Network, log_chances, new_network, score, train, window_slopes
 
 
@@ -49,7 +49,8 @@ def test_counts_and_held_out_likelihood(spark):
     rng = random.Random(3)
     speech = [["the", "Of", "and", "was"], ["der", "ÜND", "die", "das"]]
     texts = [" ".join(rng.choice(speech[i % 2]) for _ in range(rng.randrange(60))) for i in range(400)]
-    rows = [*enumerate(texts), (400, None), (401, ""), (None, "the the"), (402, "x" * 500 + " unseen"), (402, "The\x0bcat\n")]
+    rows = [*enumerate(texts), (400, None), (401, ""), (None, "the the"), (402, "x" * 500 + " unseen"), (402, "The\x0bcat\n"),
+            *((500 + k, f"x{space}a{space}a b") for k, space in enumerate(" \t\n\r"))]
     got = score_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
     held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 7 == 2
     lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
@@ -74,5 +75,16 @@ def test_learns_word_order_of_every_part_of_the_corpus(spark):
             assert own and sum(r.score for r in own) > 0.5 * sum(r.base_score for r in own)
 
 
+def test_summaries_merge_in_any_order():
+    rng = np.random.default_rng(4)
+    keys, counts = np.append(END, rng.integers(1, 1 << 62, 4000, np.uint64)), rng.integers(0, 1 << 40, 4001)
+    parts = [word_summary(keys[k::5], counts[k::5]) for k in range(5)]
+    whole = word_summary(keys, counts)
+    twice = merged_summary(np.stack([merged_summary(np.stack(parts[:2])), merged_summary(np.stack(parts[2:]))]))
+    for a, b in zip(frequent_words(twice[None]), frequent_words(whole[None]), strict=True):
+        assert np.array_equal(a, b)
+    assert np.array_equal(twice[: 2 * GROUPS], whole[: 2 * GROUPS])
+
+
 def test_no_rows(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
