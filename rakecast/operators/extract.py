@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rakecast import schemas
@@ -20,20 +20,33 @@ from rakecast.functions.labels import destination_label, origin_label
 DateLike = str | dt.date
 
 
+def on_gauge(gauge: int = 1) -> Column:
+    return F.col("gauge") == F.lit(gauge)
+
+
+def raised_between(start: DateLike, end: DateLike) -> Column:
+    """``start <= raised_at < end + 1 day`` (the last second of ``end`` is kept)."""
+    lo, hi = day_bounds(start, end)
+    return (F.col("raised_at") >= lo) & (F.col("raised_at") < hi)
+
+
+def unexpired(as_of: DateLike) -> Column:
+    return F.col("expires_at").isNull() | (F.col("expires_at") >= midnight(as_of))
+
+
 def filter_gauge(header: DataFrame, gauge: int = 1) -> DataFrame:
     """Keep headers on the given gauge; a null gauge drops."""
-    return header.where(F.col("gauge") == F.lit(gauge))
+    return header.where(on_gauge(gauge))
 
 
 def filter_raised(header: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
-    """Keep ``start <= raised_at < end + 1 day`` (the last second of ``end`` is kept)."""
-    lo, hi = day_bounds(start, end)
-    return header.where((F.col("raised_at") >= lo) & (F.col("raised_at") < hi))
+    """Keep headers raised from ``start`` to ``end``."""
+    return header.where(raised_between(start, end))
 
 
 def filter_unexpired(header: DataFrame, as_of: DateLike) -> DataFrame:
     """Keep headers that never expire or whose expiry day is on or after ``as_of``."""
-    return header.where(F.col("expires_at").isNull() | (F.col("expires_at") >= midnight(as_of)))
+    return header.where(unexpired(as_of))
 
 
 def live_headers(header: DataFrame, start: DateLike, end: DateLike, as_of: DateLike, gauge: int = 1) -> DataFrame:
@@ -69,13 +82,13 @@ def _station_lookup(stations: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def join_origin(df: DataFrame, stations: DataFrame) -> DataFrame:
-    """Inner lookup of the origin station; adds ``station``, the origin label."""
+def join_origin(df: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
+    """Lookup of the origin station; adds ``station``, the origin label (null where a left lookup finds none)."""
     o = _station_lookup(stations, "o")
     return (
-        df.join(o, df["origin_code"] == o["o_code_key"], "inner")
-        .withColumn("station", origin_label(F.col("o_zone"), F.col("o_division"), F.col("o_code_key"),
-                                            F.col("serving_code")))
+        df.join(o, df["origin_code"] == o["o_code_key"], how)
+        .withColumn("station", F.when(F.col("o_code_key").isNotNull(), origin_label(
+            F.col("o_zone"), F.col("o_division"), F.col("o_code_key"), F.col("serving_code"))))
         .drop("o_code_key", "o_zone", "o_division")
     )
 

@@ -28,6 +28,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rakecast import schemas
 from rakecast.operators import backlog as bl
@@ -39,9 +40,9 @@ MERGE_EVERY = 20
 KEY = ["station", "day"]
 
 
-def read_demand_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Flat demand rows arriving as Parquet files in ``folder``; a file is read once."""
-    reader = spark.readStream.schema(schemas.DEMAND).option("maxFileAge", MAX_FILE_AGE)
+def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Rows arriving as Parquet files in ``folder``; a file is read once."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -74,14 +75,19 @@ def total(stored: DataFrame) -> DataFrame:
     return stored.groupBy(*KEY).agg(F.sum("demand").alias("demand"), F.sum("met").alias("met"))
 
 
-def _store(rows: DataFrame, path: str, batch_id: int, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+def read_demand_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Flat demand rows arriving as Parquet files in ``folder``."""
+    return read_stream(spark, folder, schemas.DEMAND, files_per_batch)
+
+
+def store_batch(rows: DataFrame, path: str, batch_id: int, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
     """Store a batch's rows and, every MERGE_EVERY batches, all that is stored as one row per key."""
     _write(rows, path, batch_id, merged=False)
     if (batch_id + 1) % MERGE_EVERY == 0:
         _write(merge(stored_since_merge(rows.sparkSession, path, schema, batch_id)), path, batch_id, merged=True)
 
 
-def _start(stream: DataFrame, checkpoint: str, once: bool, name: str, batch_fn, mode: str = "append") -> StreamingQuery:
+def start_query(stream: DataFrame, checkpoint: str, once: bool, name: str, batch_fn, mode: str = "append") -> StreamingQuery:
     w = (stream.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
          .foreachBatch(batch_fn))
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="30 seconds")
@@ -98,9 +104,9 @@ def start_daily_flows(rows: DataFrame, table: str, checkpoint: str, once: bool =
     agg = m.groupBy("station", "day").agg(F.sum("demand").alias("demand"), F.sum("met").alias("met"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        _store(batch.select(*KEY, "demand", "met"), table, batch_id, FLOWS_SCHEMA, latest)
+        store_batch(batch.select(*KEY, "demand", "met"), table, batch_id, FLOWS_SCHEMA, latest)
 
-    return _start(agg, checkpoint, once, "daily_flows", store, mode="update")
+    return start_query(agg, checkpoint, once, "daily_flows", store, mode="update")
 
 
 def current_daily_flows(spark: SparkSession, table: str) -> DataFrame:
@@ -119,15 +125,15 @@ def start_floored_backlog(rows: DataFrame, folder: str, checkpoint: str, start:
         spark = batch.sparkSession
         picked = se.filter_commodity(batch, commodities)
         deltas = se.daily_flows(picked, start, end)
-        _store(deltas, deltas_path, batch_id, FLOWS_SCHEMA, total)
+        store_batch(deltas, deltas_path, batch_id, FLOWS_SCHEMA, total)
         log = stored_since_merge(spark, deltas_path, FLOWS_SCHEMA, batch_id)
         touched = log.where(F.col("batch_id") == batch_id).select("station").distinct()
         flows = total(log.join(touched, "station", "left_semi"))
         dense = se.densify(flows, start, end)
         both = bl.floored_and_signed(dense).select("station", "day", "close", "signed_close")
-        _store(both, backlog_path, batch_id, BACKLOG_SCHEMA, latest)
+        store_batch(both, backlog_path, batch_id, BACKLOG_SCHEMA, latest)
 
-    return _start(rows.select(*schemas.DEMAND_COLUMNS), checkpoint, once, "floored_backlog", store)
+    return start_query(rows.select(*schemas.DEMAND_COLUMNS), checkpoint, once, "floored_backlog", store)
 
 
 def current_backlog(spark: SparkSession, folder: str) -> DataFrame:
