@@ -110,11 +110,15 @@ def run_date_features(flows: DataFrame, start: DateLike, end: DateLike, floor: b
     ``(run_date, station)`` serve all runs. Every station of ``flows`` appears
     in every run, as when each run is densified on its own. ``day`` in the
     output is the real day.
+
+    If ``flows`` has a column ``known_on``, a row counts only in runs from that
+    date on, and a station appears from its first such date on.
     """
     lo, hi = as_date(start), as_date(end)
     keys = ["run_date", "station"]
     d = F.col("day")
-    first_run = F.greatest(F.date_add(d, 1), F.lit(lo))
+    dated = "known_on" in flows.columns
+    first_run = F.greatest(F.date_add(d, 1), F.lit(lo), *([F.col("known_on")] if dated else []))
     last_run = F.least(F.date_add(d, days), F.lit(hi))
     copies = (flows.where(d.isNotNull() & (first_run <= last_run))
               .select("station", "day", "demand", "met",
@@ -123,8 +127,9 @@ def run_date_features(flows: DataFrame, start: DateLike, end: DateLike, floor: b
         "run_date", "station",
         F.date_add(F.lit(RELATIVE_START), F.datediff(d, F.date_sub("run_date", days))).alias("day"),
         "demand", "met")
-    every_run = (flows.select("station").distinct()
-                 .select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("run_date"), "station",
+    since = F.greatest(F.lit(lo), F.min("known_on") if dated else F.lit(lo))
+    every_run = (flows.groupBy("station").agg(since.alias("_since")).where(F.col("_since") <= F.lit(hi))
+                 .select(F.explode(F.sequence("_since", F.lit(hi))).alias("run_date"), "station",
                          F.lit(None).cast("date").alias("day"), F.lit(0).cast("long").alias("demand"),
                          F.lit(0).cast("long").alias("met")))
     rel_end = RELATIVE_START + dt.timedelta(days=days - 1)

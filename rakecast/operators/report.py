@@ -83,3 +83,21 @@ def score_consecutive(forecasts: DataFrame, actuals: DataFrame, first: DateLike)
            .withColumn("prev_forecast", F.col("_prev"))
            .withColumn("ape", abs_pct_error(F.col("actual"), F.col("_prev"))))
     return out.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in REPORT.fields])
+
+
+def score_runs(forecasts: DataFrame, actuals: DataFrame, history: DataFrame, first: DateLike) -> DataFrame:
+    """Report rows for consecutive daily runs from ``first`` on, which continue ``history``.
+
+    The first run scores the history's rows of the day before, as ``score_previous`` does; each
+    later one scores the forecasts of the run before it.
+    """
+    keys, start = ["run_date", "station"], F.lit(as_date(first))
+    wide = forecasts.select(*keys, *[F.col("yhat")[k].cast("double").alias(t) for k, t in enumerate(FORECAST_STEPS)])
+    before = previous_forecasts(history, first)
+    oldest = before.groupBy("station").agg(F.min("t0").alias("_prev")).select(start.alias("run_date"), "station", "_prev")
+    prev = wide.select(F.date_add("run_date", 1).alias("run_date"), "station", F.col("t0").alias("_prev")).unionByName(oldest)
+    scored = (F.col("run_date") > start) | before.exists()
+    out = (actuals.join(prev, keys, "left").join(wide, keys, "left")
+           .withColumn("prev_forecast", F.when(scored, F.col("_prev")).otherwise(F.lit(0.0)))
+           .withColumn("ape", F.when(scored, abs_pct_error(F.col("actual"), F.col("_prev"))).otherwise(F.lit(0.0))))
+    return out.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in REPORT.fields])
