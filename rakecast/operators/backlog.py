@@ -46,6 +46,29 @@ def closing_backlog(daily: DataFrame, floor: bool = True, keys: list[str] | None
             .drop(tmp))
 
 
+def sliced_backlog(daily: DataFrame, slice_days: int = 366, keys: list[str] | None = None) -> DataFrame:
+    """Add the floored and the signed closing backlog (``close``, ``signed_close``), slice by slice.
+
+    A series is cut into slices of ``slice_days``, which run in tasks of their own. Each leaves its
+    sum and the lowest point of its running sum; from those of the slices before it, a slice knows
+    where it starts and how low the series has been. So one very long series needs no long task.
+    """
+    keys = keys or KEY
+    rows = daily.withColumn("_slice", F.floor(F.unix_date("day") / F.lit(slice_days)))
+    part = [*keys, "_slice"]
+    run = _w(part).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_sum", F.sum(F.col("demand") - F.col("met")).over(run))
+    ends = rows.groupBy(*part).agg(F.max_by("_sum", "day").alias("_total"), F.min("_sum").alias("_low"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ends.withColumn("_start", F.coalesce(F.sum("_total").over(before), F.lit(0)))
+    starts = starts.withColumn("_lowest", F.least(F.lit(0), F.min(F.col("_start") + F.col("_low")).over(before)))
+    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"s.{c}")) for c in part]
+    joined = rows.alias("d").join(starts.alias("s"), same).select("d.*", "s._start", "s._lowest")
+    signed = F.col("_start") + F.col("_sum")
+    lowest = F.least(F.col("_lowest"), F.min(signed).over(run))
+    return joined.select(*daily.columns, (signed - lowest).cast("long").alias("close"), signed.cast("long").alias("signed_close"))
+
+
 def total_demand(ledger: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Add ``total``: today's demand plus yesterday's close (0 on the first day)."""
     keys = keys or KEY

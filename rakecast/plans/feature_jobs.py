@@ -116,10 +116,11 @@ WITH {sql.dense_sql(_CEMT, WINDOW_START, WINDOW_END)}
 SELECT station, day, demand, met FROM dense"""
 
 
-def floored_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Floored and signed closing backlog per station and day."""
+def floored_backlog(spark: SparkSession, data_dir: str, slice_days: int | None = None) -> DataFrame:
+    """Floored and signed closing backlog per station and day; ``slice_days`` cuts very long series for more tasks."""
     dense = se.dense_daily_flows(cemt_rows(spark, data_dir), WINDOW_START, WINDOW_END)
-    return bl.floored_and_signed(dense).select("station", "day", "close", "signed_close")
+    both = bl.sliced_backlog(dense, slice_days) if slice_days else bl.floored_and_signed(dense)
+    return both.select("station", "day", "close", "signed_close")
 
 
 FLOORED_BACKLOG_SQL = f"""

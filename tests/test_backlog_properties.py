@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -51,3 +53,13 @@ def test_features_ignore_row_order_and_partitioning(spark, small_dir):
     days = (dt.date(2020, 6, 30) - dt.date(2020, 4, 1)).days + 1
     assert len(a) == len({r.station for r in a}) * days
     assert all(r.total >= r.demand for r in a)
+
+
+@pytest.mark.parametrize("slice_days", [1, 3, 10, 1000])
+def test_slices_give_the_same_backlog(spark, slice_days):
+    rng = np.random.default_rng(slice_days)
+    rows = [(s, dt.date(2020, 1, 1) + dt.timedelta(days=k), int(rng.integers(0, 9)), int(rng.integers(0, 12 if k < 40 else 8))) for s in ("A", "B", None) for k in range(90)]
+    dense = spark.createDataFrame(rows, "station string, day date, demand long, met long")
+    want = bl.floored_and_signed(dense)
+    got = bl.sliced_backlog(dense, slice_days)
+    assert got.columns == want.columns and sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))

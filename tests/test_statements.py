@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from rakecast.plans import extract_jobs, feature_jobs, ingest_jobs, report_jobs, sample_jobs
+from rakecast.plans import extract_jobs, feature_jobs, ingest_jobs, network_jobs, report_jobs, sample_jobs
 from tests.helpers import duck, rows_of, sql_rows
 
-MODULES = [extract_jobs, feature_jobs, ingest_jobs, sample_jobs, report_jobs]
+MODULES = [extract_jobs, feature_jobs, ingest_jobs, sample_jobs, report_jobs, network_jobs]
 
 
 def _pairs():
@@ -36,7 +36,7 @@ def test_job_matches_statement(spark, small_dir, con, fn, statement):
 
 ODD = ["extract_demand", "features_floored", "features_signed", "ingest_demand_extract", "duplicate_extract_rows",
        "archive_live_conflicts", "score_previous_forecast", "history_duplicate_keys", "worst_forecast_days",
-       "open_demand_by_day"]
+       "open_demand_by_day", "waiting_time_curve", "wagon_balance"]
 
 
 @pytest.mark.parametrize("name", ODD)
