@@ -78,10 +78,10 @@ def chances(fitted: Fitted, x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(fitted.scale * np.concatenate([np.zeros(0), *out]) + fitted.shift, -30, 30)))
 
 
-def calibrate(weights: Weights, x: np.ndarray, label: np.ndarray, recall: float, false_rate: float) -> Fitted | None:
+def calibrate(weights: Weights, x: np.ndarray, label: np.ndarray, recall: float, false_rate: float) -> Fitted:
     """Scale the output on held-back windows and set the cutoff: even odds, or less where ``recall`` needs it.
 
-    None if that cutoff would accept more than ``false_rate`` of the windows labelled 0.
+    Where that would accept more than ``false_rate`` of the windows labelled 0, the cutoff is higher.
     """
     y = forward(weights, x)[0]
     scale, shift = 1.0, 0.0
@@ -90,6 +90,6 @@ def calibrate(weights: Weights, x: np.ndarray, label: np.ndarray, recall: float,
         scale, shift = scale - 0.1 * np.mean(d * y) / (1 + np.mean(y * y)), shift - 0.1 * np.mean(d)
     fitted = Fitted(weights, float(scale), float(shift), 0.0)
     p = chances(fitted, x)
-    good = np.sort(p[label == 1])
-    cutoff = min(0.5, max(float(good[int((1 - recall) * len(good))]), 1e-6))
-    return fitted._replace(cutoff=cutoff) if np.mean(p[label == 0] >= cutoff) <= false_rate else None
+    good, bad = np.sort(p[label == 1]), np.sort(p[label == 0])
+    least = float(np.nextafter(bad[int((1 - false_rate) * (len(bad) - 1))], 1))
+    return fitted._replace(cutoff=max(least, min(0.5, float(good[int((1 - recall) * len(good))]))))

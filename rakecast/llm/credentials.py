@@ -1,13 +1,15 @@
 """Secrets in texts: fixed rules, and a character network for what the rules don't know.
 
 Assigned passwords and tokens, access key ids and long hexadecimal strings always count. Every other
-long token with a digit is a candidate: a network reads it with the text before it. It is trained on
-the rules' findings and on candidates that no rule knows, each shown with and without the text
-before it, so that the look of a secret is learned as well as its name.
+long token with a digit is a candidate: a network reads all of it, window by window, with the text
+around it, and the most suspicious window decides. It is trained on the rules' findings, on
+candidates that no rule knows and on generated examples of both, each shown with and without the
+text around it, so that the look of a secret is learned as well as its name.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -32,9 +34,11 @@ RULES = [
 ]
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 DIGIT = re.compile("[0-9]")
-BEFORE, INSIDE = 20, 40
-SAMPLE = 6000
-RECALL, FALSE_RATE, FEWEST = 0.99, 0.02, 60
+#: A window has INSIDE characters of a candidate and some before and after it; the next begins STEP characters on.
+BEFORE, INSIDE, AFTER, STEP = 20, 40, 10, 20
+WINDOW = BEFORE + INSIDE + AFTER
+SAMPLE, GENERATED = 6000, 1500
+RECALL, FALSE_RATE = 0.99, 0.02
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -65,9 +69,36 @@ def found_in(texts: pa.Array) -> Iterator[tuple[str, list, list]]:
         yield text, *find(text, may, bool(digit[k]))
 
 
-def window(text: str, start: int, end: int) -> str:
-    """A candidate's first characters and those before it, at fixed places."""
-    return text[max(0, start - BEFORE): start].rjust(BEFORE, "\0") + text[start: min(end, start + INSIDE)].ljust(INSIDE, "\0")
+def windows(text: str, start: int, end: int) -> str:
+    """The windows of a candidate, one after the other: together they show all of it."""
+    after = text[end: end + AFTER].ljust(AFTER, "\0")
+    return "".join(text[max(0, at - BEFORE): at].rjust(BEFORE, "\0") + text[at: min(end, at + INSIDE)].ljust(INSIDE, "\0") + after
+                   for at in range(start, max(start + 1, end - INSIDE + STEP), STEP))
+
+
+def split_windows(joined: list[str]) -> list[str]:
+    return [w[k: k + WINDOW] for w in joined for k in range(0, len(w), WINDOW)]
+
+
+def generated(n: int, seed: int = 1) -> tuple[list[str], list[str]]:
+    """About ``n`` windows of harmless tokens, and as many of random keys, some of them behind a path."""
+    rng = random.Random(seed)
+    pick = lambda letters, k: "".join(rng.choices(letters, k=k))
+    word = lambda: "".join(pick("bcdfghklmnprstvw", 1) + pick("aeiou", 1) for _ in range(rng.randrange(1, 5)))
+    named = lambda: word() + (pick("0123456789", rng.randrange(1, 3)) if rng.random() < 0.4 else "")
+    path = lambda k: "".join(rng.choice([named(), named().title()]) + rng.choice("//_-") for _ in range(k))
+    plain = [lambda: path(rng.randrange(3, 12)) + word() + "1", lambda: pick("0123456789", rng.randrange(12, 21)),
+             lambda: f"20{pick('012', 2)}-0{pick('123456789', 1)}-1{pick('0123456789', 1)}T{pick('01', 2)}-{word()}", lambda: "".join(named().title() for _ in range(4)) + "2"]
+    keys = ["0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/"]
+    harmless, secret = [], []
+    while min(len(harmless), len(secret)) < n:
+        before, after = f"{word()} {word()} {word()} ", f" {word()} {word()} {word()}"
+        token = rng.choice(plain)()
+        harmless += split_windows([windows(before + token + after, len(before), len(before) + len(token))])
+        lead, key = path(rng.randrange(1, 9)) if rng.random() < 0.4 else "", pick(rng.choice(keys), rng.randrange(16, 60))
+        found = split_windows([windows(before + lead + key + after, len(before), len(before) + len(lead + key))])
+        secret += [w for k, w in enumerate(found) if min(k * STEP + INSIDE, len(lead + key)) - max(k * STEP, len(lead)) >= 16]
+    return harmless[:n], secret[:n]
 
 
 def value_start(text: str, start: int, kind: int, end: int) -> int:
@@ -82,14 +113,14 @@ def scan(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            base, known, others, windows = [], [], [], []
+            base, known, others, unknown = [], [], [], []
             for text, found, more in found_in(batch["text"]):
                 base.append(triple(found))
-                known.append([window(text, value_start(text, *s), s[2]) for s in found])
+                known.append([windows(text, value_start(text, *s), s[2]) for s in found])
                 others.append(triple((a, 3, b) for a, b in more))
-                windows.append([window(text, a, b) for a, b in more])
+                unknown.append([windows(text, a, b) for a, b in more])
             texts = pa.list_(pa.string())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(base, pairs), pa.array(known, texts), pa.array(others, pairs), pa.array(windows, texts)],
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(base, pairs), pa.array(known, texts), pa.array(others, pairs), pa.array(unknown, texts)],
                                              names=["doc_id", "base", "known", "others", "windows"])
 
     ship_package(docs.sparkSession)
@@ -97,23 +128,37 @@ def scan(docs: DataFrame) -> DataFrame:
         run, f"doc_id bigint, base {SPAN}, known array<string>, others {SPAN}, windows array<string>")
 
 
-def learn(found: DataFrame) -> Fitted | None:
-    """The network fitted on at most SAMPLE findings and as many other candidates; None: too few, or no safe cutoff."""
+def learn(found: DataFrame) -> Fitted:
+    """The network, fitted on at most SAMPLE windows of different findings, as many of other candidates, and GENERATED of either kind.
+
+    Other candidates may well be secrets. So a first network learns without them, and only those
+    that it takes for harmless are examples of harmless tokens for the second.
+    """
     sets = []
     for column in ("windows", "known"):
-        rows = found.select(F.explode(column).alias("w")).orderBy(F.xxhash64("w"), "w").limit(SAMPLE).collect()
-        sets.append([r.w for r in rows])
-    if min(map(len, sets)) < FEWEST:
-        return None
-    both = [[v for w in s for v in (w, "\0" * BEFORE + w[BEFORE:])] for s in sets]
+        rows = found.select(F.explode(column).alias("w")).distinct().orderBy(F.xxhash64("w"), "w").limit(SAMPLE).collect()
+        sets.append(list(dict.fromkeys(split_windows([r.w for r in rows])))[:SAMPLE])
+    harmless, secret = generated(GENERATED)
+    first = fit(harmless, sets[1] + secret)
+    clear = chances(first, codes(sets[0])) < 0.5 if sets[0] else []
+    return fit([w for w, ok in zip(sets[0], clear, strict=True) if ok] + harmless, sets[1] + secret)
+
+
+def fit(harmless: list[str], secret: list[str]) -> Fitted:
+    """The network for these windows, each also shown without the text around it; a third only sets scale and cutoff."""
+    alone = lambda w: "\0" * BEFORE + w[BEFORE: BEFORE + INSIDE] + "\0" * AFTER
+    both = [[v for w in s for v in (w, alone(w))] for s in (harmless, secret)]
     x, label = codes(both[0] + both[1]), np.repeat([0, 1], [len(both[0]), len(both[1])])
     held = np.arange(len(x)) // 2 % 3 == 0
     return calibrate(train(x[~held], label[~held]), x[held], label[held], RECALL, FALSE_RATE)
 
 
-def accepted(fitted: Fitted | None, windows: list[str]) -> np.ndarray:
-    """Whether each candidate counts as a secret."""
-    return chances(fitted, codes(windows)) >= fitted.cutoff if fitted and windows else np.zeros(len(windows), bool)
+def accepted(fitted: Fitted, candidates: list[str]) -> np.ndarray:
+    """Whether each candidate, given as its windows, counts as a secret."""
+    if not candidates:
+        return np.zeros(0, bool)
+    starts = np.cumsum([0, *(len(w) // WINDOW for w in candidates[:-1])])
+    return np.maximum.reduceat(chances(fitted, codes(split_windows(candidates))), starts) >= fitted.cutoff
 
 
 def secrets(docs: DataFrame) -> DataFrame:
@@ -128,8 +173,8 @@ def secrets(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            others, windows = batch["others"].to_pylist(), batch["windows"].to_pylist()
-            yes = iter(accepted(fitted.value, [w for row in windows for w in row]).tolist())
+            others = batch["others"].to_pylist()
+            yes = iter(accepted(fitted.value, [w for row in batch["windows"].to_pylist() for w in row]).tolist())
             more = [[s for s in row if next(yes)] for row in others]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["base"], pa.array(more, batch["others"].type)], names=["doc_id", "base", "more"])
 
@@ -143,7 +188,7 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     fitted = spark.sparkContext.broadcast(learn(write_and_read(spark, scan(docs), "secrets")))
 
     def hide(text: str, found: list, more: list) -> str:
-        yes = accepted(fitted.value, [window(text, a, b) for a, b in more])
+        yes = accepted(fitted.value, [windows(text, a, b) for a, b in more])
         out, at = [], 0
         for start, _, end in sorted([*found, *((a, 3, b) for (a, b), y in zip(more, yes, strict=True) if y)]):
             if start >= at:

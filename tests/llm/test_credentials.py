@@ -6,7 +6,7 @@ import re
 import numpy as np
 
 from rakecast.llm.char_network import Weights, forward, slopes, train
-from rakecast.llm.credentials import accepted, learn, scan, secrets, window, without_secrets
+from rakecast.llm.credentials import accepted, learn, scan, secrets, windows, without_secrets
 
 ASSIGN = r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -47,14 +47,24 @@ def test_network_finds_secrets_no_rule_knows_and_they_are_hidden(spark):
     got = {r.doc_id: len(r.spans) for r in secrets(docs).collect()}
     assert all(got[i] == 1 for i in range(400)) and sum(got[i] for i in range(400, 800)) <= 12
     fitted = learn(scan(docs))
-    unknown = accepted(fitted, [window(f"so here is the new login {hexa(18)} now", 25, 43) for _ in range(200)])
+    unknown = accepted(fitted, [windows(f"so here is the new login {hexa(18)} now", 25, 43) for _ in range(200)])
     before = [f"{word()} {word()} {word()} {word()} " for _ in range(200)]
-    numbers = accepted(fitted, [window(x + number(), len(x), len(x) + 16) for x in before])
+    numbers = accepted(fitted, [windows(x + number(), len(x), len(x) + 16) for x in before])
     assert unknown.mean() > 0.9 and numbers.mean() < 0.05
     clean = without_secrets(docs).orderBy("doc_id").collect()
     assert clean[0].text == "set [secret] here" and clean[0].n_chars == 17 and clean[0].base == "x"
 
 
+def test_all_of_a_long_token_is_read_even_without_findings_to_learn_from(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice(["ka", "lo", "mi", "ten", "sur"]) for _ in range(rng.randrange(1, 4)))
+    path = lambda k: "/".join([*(word() for _ in range(k)), "v2"])
+    key = lambda k: "".join(rng.choice("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789") for _ in range(k))
+    rows = [f"see {path(12)}/{key(32)} for" for _ in range(200)] + [f"see {path(rng.randrange(4, 30))} for" for _ in range(200)]
+    got = {r.doc_id: len(r.spans) for r in secrets(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()}
+    assert sum(got[i] for i in range(200)) >= 190 and sum(got[i] for i in range(200, 400)) <= 10
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(1)
     w = Weights(rng.normal(size=(128, 3)), rng.normal(size=(16, 4)), rng.normal(size=5))
