@@ -14,7 +14,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +27,10 @@ GROUP_ROWS = 20_000
 SCHEMA = ("sequence_id bigint, capacity int, used int, doc_ids array<bigint>, "
           "pieces array<struct<doc_id:bigint,start:bigint,end:bigint>>")
 
+LONG = pa.int64()
+RESULT_TYPE = pa.schema([("sequence_id", LONG), ("capacity", pa.int32()), ("used", pa.int32()), ("doc_ids", pa.list_(LONG)),
+                         ("pieces", pa.list_(pa.struct([("doc_id", LONG), ("start", LONG), ("end", LONG)])))])
+
 
 def fill(lengths: list[int], left: dict[int, list], room: int) -> list[int]:
     """Lengths that fill ``room``: the longest piece, then always the longest that still fits."""
@@ -70,12 +74,9 @@ def pack(pieces: Sequence[tuple[int, object]], capacities: Sequence[int] = CAPAC
                 del lengths[bisect_left(lengths, n)]
 
 
-def pieces_of(rows: pd.DataFrame, largest: int) -> list[tuple[int, tuple]]:
-    """Pieces of at most ``largest`` with (doc_id, start, end); the end mark counts as the last position."""
-    out = []
-    for doc_id, n in zip(rows["doc_id"].astype(object).where(rows["doc_id"].notna(), None), rows["n"], strict=True):
-        out += [(min(largest, n - at), (None if doc_id is None else int(doc_id), at, min(n, at + largest))) for at in range(0, n, largest)]
-    return out
+def pieces_of(rows: list[tuple[int, int | None]], largest: int) -> list[tuple[int, tuple]]:
+    """Pieces of at most ``largest`` with (doc_id, start, end) from (n, doc_id); the end mark counts as the last position."""
+    return [(min(largest, n - at), (doc_id, at, min(n, at + largest))) for n, doc_id in rows for at in range(0, n, largest)]
 
 
 def pack_documents(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, group_rows: int = GROUP_ROWS) -> DataFrame:
@@ -89,26 +90,24 @@ def pack_documents(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, grou
     ship_package(docs.sparkSession)
     groups = -(-docs.count() // group_rows) or 1
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        held = list(batches)
-        if not held:
-            return
-        rows = pd.concat(held).sort_values(["n", "doc_id"])
-        at = TaskContext.get().partitionId() << 32
-        out = []
+        rows = [r for b in batches for r in zip(b["n"].to_pylist(), b["doc_id"].to_pylist(), strict=True)]
+        rows.sort(key=lambda r: (r[0], r[1] is None, r[1] or 0))
+        at, out = TaskContext.get().partitionId() << 32, []
         for k, (capacity, chosen) in enumerate(pack(pieces_of(rows, max(capacities)), capacities)):
-            out.append((at + k, capacity, sum(n for n, _ in chosen), list(dict.fromkeys(p[0] for _, p in chosen)),
-                        [{"doc_id": p[0], "start": p[1], "end": p[2]} for _, p in chosen]))
+            out.append({"sequence_id": at + k, "capacity": capacity, "used": sum(n for n, _ in chosen),
+                        "doc_ids": list(dict.fromkeys(p[0] for _, p in chosen)),
+                        "pieces": [{"doc_id": p[0], "start": p[1], "end": p[2]} for _, p in chosen]})
             if len(out) == 5000:
-                yield pd.DataFrame(out, columns=["sequence_id", "capacity", "used", "doc_ids", "pieces"])
+                yield pa.RecordBatch.from_pylist(out, schema=RESULT_TYPE)
                 out = []
         if out:
-            yield pd.DataFrame(out, columns=["sequence_id", "capacity", "used", "doc_ids", "pieces"])
+            yield pa.RecordBatch.from_pylist(out, schema=RESULT_TYPE)
 
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    return docs.select(F.col("doc_id").cast("bigint"), size.cast("bigint").alias("n")).repartition(groups).mapInPandas(run, SCHEMA)
+    return docs.select(F.col("doc_id").cast("bigint"), size.cast("bigint").alias("n")).repartition(groups).mapInArrow(run, SCHEMA)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

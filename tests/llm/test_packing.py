@@ -21,6 +21,12 @@ def test_every_byte_is_packed_once(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_large_ids_stay_exact_next_to_a_null_one(spark):
+    ids = [2**53 + 1, -(2**63), 2**63 - 1, None]
+    got = pack_documents(spark.createDataFrame([(i, "x") for i in ids], "doc_id long, text string").coalesce(1)).collect()
+    assert {p.doc_id for r in got for p in r.pieces} == set(ids) == {i for r in got for i in r.doc_ids}
+
+
 def test_longest_piece_that_fits_comes_next():
     assert list(pack([(6, "a"), (5, "b"), (4, "c"), (3, "d")], (10,), 0)) == [(10, [(6, "a"), (4, "c")]), (10, [(5, "b"), (3, "d")])]
     assert list(pack([(6, "a"), (2, "b")], (8, 16), 1)) == [(8, [(6, "a"), (2, "b")])]
