@@ -23,6 +23,8 @@ from rakecast.sources.tables import read_table
 BITS = 16
 ORDERS = (1, 2, 3)
 UNKNOWN = "und"
+#: Longer texts are read in pieces of LONG characters; CELLS weights are added up at a time.
+LONG, CELLS = 250_000, 1 << 22
 FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
@@ -47,11 +49,12 @@ def characters(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(("\n".join(lowered) + "\n").encode("utf-32-le", "surrogatepass"), np.uint32), at
 
 
-def grams(points: np.ndarray) -> Iterator[np.ndarray]:
-    """Hashed n-gram that ends at each character, one array for each order."""
+def grams(points: np.ndarray, place: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """Hashed n-gram that ends at each character, one array for each order; ``place`` is the character's in its own text."""
     total = np.zeros(len(points), np.uint32)
     for k, n in enumerate(ORDERS):
-        total[k:] += points[: len(points) - k] * FACTORS[k]
+        reached = points[: len(points) - k] * FACTORS[k]
+        total[k:] += reached if place is None else reached * (place[k:] >= k)
         mixed = (total ^ (total >> np.uint32(15))) * np.uint32(0x2C1B3C6D + 2 * n)
         yield mixed >> np.uint32(32 - BITS)
 
@@ -108,20 +111,40 @@ def train(texts: list[bytes], labels: list[str], totals: dict[str, int] | None =
     return Model(languages, table.astype(np.float32), bias, temperature)
 
 
+def weight_sums(model: Model, points: np.ndarray, place: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Sums of the weights of all n-grams that end from edges[i] to edges[i + 1], by language, in slices of CELLS numbers."""
+    found, out = list(grams(points, place)), np.zeros((len(edges) - 1, len(model.languages)))
+    step = max(1, CELLS // len(model.languages))
+    for a in range(int(edges[0]), len(points), step):
+        weights = sum(model.table[ids[a: a + step]] for ids in found)
+        inner = edges[(edges > a) & (edges < a + len(weights))]
+        first = np.searchsorted(edges, a, side="right") - 1
+        out[first: first + len(inner) + 1] += np.add.reduceat(weights, np.append(0, inner - a), axis=0, dtype=np.float64)
+    return out
+
+
+def long_text(model: Model, text: bytes, letters: np.ndarray) -> tuple[np.ndarray, int, bool]:
+    """Weight sums, length and whether there is a letter, read in pieces of LONG characters."""
+    lowered, back = text.decode("utf-8", "replace").lower() + "\n", len(ORDERS) - 1
+    total, spoken = np.zeros(len(model.languages)), False
+    for at in range(0, len(lowered), LONG):
+        known = min(at, back)
+        points = np.frombuffer(lowered[at - known: at + LONG].encode("utf-32-le", "surrogatepass"), np.uint32)
+        total += weight_sums(model, points, np.arange(len(points)) + at - known, np.array([known, len(points)]))[0]
+        spoken = spoken or bool(letters[points].any())
+    return total, len(lowered), spoken
+
+
 def predict(model: Model, texts: list[bytes], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of the likeliest language of each whole text (-1: it has no letter) and its probability (then 0)."""
-    points, at = characters(texts)
+    longer = [i for i, t in enumerate(texts) if len(t) > 4 * LONG]
+    points, at = characters([t if len(t) <= 4 * LONG else b"" for t in texts])
+    size = np.diff(at)
     spoken = np.add.reduceat(letters[points], at[:-1], dtype=np.int64) > 0
-    score = np.zeros((len(texts), len(model.languages)))
-    total = np.zeros((len(points), len(model.languages)), np.float32)
-    for ids in grams(points):
-        total += model.table[ids]
-    # the first n-grams of a text reach back into its neighbour: sum again what they should be
-    for i, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)):
-        if a and b > a:
-            head = points[a: min(b, a + len(ORDERS))]
-            total[a: a + len(head)] = sum(model.table[ids] for ids in grams(head))
-    score = np.add.reduceat(total, at[:-1], axis=0, dtype=np.float64) / (len(ORDERS) * np.diff(at))[:, None] + model.bias
+    total = weight_sums(model, points, np.arange(len(points)) - np.repeat(at[:-1], size), at)
+    for i in longer:
+        total[i], size[i], spoken[i] = long_text(model, texts[i], letters)
+    score = total / (len(ORDERS) * size)[:, None] + model.bias
     score = np.exp((score - score.max(1, keepdims=True)) / model.temperature)
     best = score.argmax(1)
     return np.where(spoken, best, -1), np.where(spoken, score.max(1) / score.sum(1), 0.0)
@@ -147,10 +170,11 @@ def identify(docs: DataFrame, training: DataFrame, rows: int = 1000, longest: in
 
     The model learns from at most ``rows`` labelled texts of each language in ``training`` (doc_id,
     text, lang), and from at most ``longest`` characters of each. Texts that are null or have no letter, and all texts if nothing
-    is labelled, get ``und`` with score 0. Other columns of ``docs`` are kept.
+    is labelled, get ``und`` with score 0. Other columns of ``docs`` are kept, but for lang_pred and score.
     """
     spark = docs.sparkSession
     ship_package(spark)
+    docs = docs.drop("lang_pred", "score")
     learned = sample(training, rows, longest).collect()
     model = train([r.text.encode() for r in learned], [r.lang for r in learned], {r.lang: r.total for r in learned}) if learned else None
     shared = spark.sparkContext.broadcast(model)

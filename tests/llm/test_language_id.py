@@ -1,8 +1,12 @@
 """Language identification: held-out accuracy on made-up languages, and odd rows."""
 
 import random
+import tracemalloc
 
-from rakecast.llm.language_id import identify
+import numpy as np
+
+from rakecast.llm import language_id
+from rakecast.llm.language_id import BITS, Model, identify, letter_table, predict
 
 
 def test_held_out_accuracy_and_odd_rows(spark):
@@ -33,3 +37,24 @@ def test_rare_languages_and_long_texts_are_learned(spark):
     asked = [(i, text(lang, 30), lang) for i, lang in enumerate([*speech] * 10)]
     got = identify(spark.createDataFrame(asked, training.schema), training, rows=200).collect()
     assert [r.lang_pred for r in sorted(got, key=lambda r: r.doc_id)] == [lang for _, _, lang in asked]
+
+
+def test_pieces_and_slices_change_nothing(monkeypatch):
+    rng = random.Random(3)
+    model = Model([*"abcde"], np.random.default_rng(1).normal(size=(1 << BITS, 5)).astype(np.float32), np.zeros(5), 1.0)
+    texts = ["".join(rng.choice("aéß z日") for _ in range(rng.choice([0, 1, 2, 3, 50, 700]))).encode() for _ in range(60)]
+    whole = predict(model, texts, letter_table())
+    monkeypatch.setattr(language_id, "LONG", 20)
+    monkeypatch.setattr(language_id, "CELLS", 35)
+    pieces = predict(model, texts, letter_table())
+    assert np.array_equal(whole[0], pieces[0]) and np.allclose(whole[1], pieces[1])
+
+
+def test_long_texts_and_many_languages_need_little_memory():
+    model = Model([str(k) for k in range(200)], np.zeros((1 << BITS, 200), np.float32), np.zeros(200), 1.0)
+    text, letters = b"some words " * 900_000, letter_table()
+    tracemalloc.start()
+    predict(model, [text[:900_000], text], letters)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
