@@ -124,27 +124,24 @@ def compare(table: pa.Table, threshold: float) -> pa.Table:
     first, second = table["tile"][0].as_py()["a"], table["tile"][0].as_py()["b"]
     left, right = np.flatnonzero(part == first), np.flatnonzero(part == second)
     sets = [np.frombuffer(x, np.uint32) for x in rows["shingles"].to_pylist()]
-    others = [set(x) for x in rows["buckets"].to_pylist()]
     bucket = table["bucket"][0].as_py()
+    earlier = [np.array([x for x in places if x < bucket], np.int64) for places in rows["buckets"].to_pylist()]
     links, root = np.zeros(len(keys), np.int64), np.arange(len(keys))
     if len(left) and len(right):
-        shared = overlaps([sets[k] for k in left], [sets[k] for k in right])
+        pick = lambda lists, which: [lists[k] for k in which]
+        shared = overlaps(pick(sets, left), pick(sets, right))
         size = np.array([len(s) for s in sets], np.float64)
         alike = shared >= threshold * (size[left][:, None] + size[right] - shared) - 1e-3
-        for i, j in zip(*np.nonzero(alike), strict=True):
-            a, b = left[i], right[j]
-            if a == b or (first == second and a > b):
-                continue
-            if min(others[a] & others[b]) == bucket:  # a pair that meets in several buckets counts in one
-                links[a] += copies[b]
-                links[b] += copies[a]
-            while root[a] != a:
-                a = root[a]
-            while root[b] != b:
-                b = root[b]
-            root[max(a, b)] = min(a, b)
-    for k in range(len(root)):
-        root[k] = root[root[k]]
+        alike &= left[:, None] < right if first == second else left[:, None] != right
+        # a pair that meets in several buckets counts in the first
+        counted = alike & (overlaps(pick(earlier, left), pick(earlier, right)) == 0)
+        links[left] += counted @ copies[right]
+        links[right] += counted.T @ copies[left]
+        before = None
+        while not np.array_equal(before, root):
+            before = root.copy()
+            root[left] = np.minimum(root[left], np.where(alike, root[right], len(keys)).min(1))
+            root[right] = np.minimum(root[right], np.where(alike, root[left][:, None], len(keys)).min(0))
     return pa.table({"set_key": keys, "links": links, "root": keys[root]})
 
 
