@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rakecast.llm.texts import BASE, chunks, gram_starts, mix, split_words, text_of, word_hashes
@@ -186,14 +186,15 @@ def sample(docs: DataFrame, labels: DataFrame, rows: int, longest: int) -> DataF
     Of a longer text, the first ``longest`` characters are taken.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    usable = docs.where("text is not null").select("doc_id", "text").join(known, "doc_id")
-    totals = known.groupBy("toxic").agg(F.count("*").alias("total"))
     order = F.xxhash64("doc_id", F.lit("toxicity sample"))
-    # twice the rows needed, so that chance leaves no label short and few rows are sorted
-    drawn = usable.join(F.broadcast(totals), "toxic").where(F.pmod(order, F.lit(1 << 40)) < F.lit(2.0 * rows * (1 << 40)) / F.col("total"))
-    drawn = drawn.select("toxic", "total", order.alias("order"), F.substring("text", 1, longest).alias("text"))
-    rank = F.row_number().over(Window.partitionBy("toxic").orderBy("order", "text"))
-    return drawn.withColumn("rank", rank).where(F.col("rank") <= rows).orderBy("order", "text").select("toxic", "total", "text")
+    totals = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    # at most 2 * rows ids, chosen before any text is read
+    drawn = [known.where(F.col("toxic") == k).orderBy(order, "doc_id").limit(rows).withColumn("total", F.lit(n)) for k, n in sorted(totals.items())]
+    if not drawn:
+        return docs.selectExpr("0 toxic", "0L total", "text").limit(0)
+    chosen = F.broadcast(drawn[0].unionAll(drawn[1]) if len(drawn) > 1 else drawn[0])
+    found = docs.where("text is not null").join(chosen, "doc_id")
+    return found.select("toxic", "total", F.substring("text", 1, longest).alias("text"), order.alias("order")).orderBy("order", "text").drop("order")
 
 
 def score_toxicity(docs: DataFrame, training: DataFrame, labels: DataFrame, rows: int = 4000, longest: int = 10_000) -> DataFrame:
