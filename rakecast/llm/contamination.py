@@ -9,6 +9,8 @@ merely has most of its words nearby, and places found by several words count onc
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,24 +44,26 @@ def keyed(docs: DataFrame) -> DataFrame:
                        words(F.col("text")).alias("words"))
 
 
-def is_small(terms: DataFrame) -> bool:
-    """Whether a stored table of terms may be sent to every task."""
-    return (terms.agg(F.sum(F.octet_length("term") + 40)).first()[0] or 0) <= BROADCAST_BYTES
+def with_terms(tokens: DataFrame, terms: DataFrame) -> DataFrame:
+    """The rows of ``tokens`` whose ``term`` is in the stored table ``terms``.
+
+    The terms are sent to the documents, in parts of at most about ``BROADCAST_BYTES``, so that the
+    words of the documents are never shuffled, however large the benchmark is.
+    """
+    parts = (terms.agg(F.sum(F.octet_length("term") + 40)).first()[0] or 0) // BROADCAST_BYTES + 1
+    part = F.pmod(F.xxhash64("term"), F.lit(parts))
+    return reduce(DataFrame.unionByName, [tokens.join(F.broadcast(terms.where(part == k)), "term") for k in range(parts)])
 
 
 def postings_of(docs: DataFrame, terms: DataFrame, n: int) -> DataFrame:
     """Every place (at) of every term in the documents, with the n - 1 words before and after it.
 
-    ``begin`` is the position of the first word in ``around``. Few terms are sent to the documents,
-    so that only their places take words along; many terms are joined to all places.
+    ``begin`` is the position of the first word in ``around``. Only places of terms take words along.
     """
     begin = F.greatest(F.col("at") - n + 1, F.lit(0))
     around = F.slice("words", begin + 1, 2 * n - 1)
     tokens = keyed(docs).select("key1", "key2", "words", F.posexplode("words").alias("at", "term"))
-    columns = ["term", "key1", "key2", "at", around.alias("around"), begin.alias("begin")]
-    if is_small(terms):
-        return tokens.join(F.broadcast(terms), "term").select(*columns)
-    return tokens.select(*columns).join(terms, "term")
+    return with_terms(tokens, terms).select("term", "key1", "key2", "at", around.alias("around"), begin.alias("begin"))
 
 
 def matches(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW, near: float = NEAR) -> DataFrame:
@@ -73,14 +77,13 @@ def matches(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW, near: float
     windows = write_and_read(spark, benchmark_windows(benchmark, n), "benchmark_windows")
     terms = write_and_read(spark, windows.select(F.explode("window").alias("term")).distinct(), "benchmark_terms")
     tokens = keyed(docs).select(F.explode("words").alias("term"))
-    counts = tokens.join(F.broadcast(terms) if is_small(terms) else terms, "term").groupBy("term").count()
-    counts = write_and_read(spark, counts, "term_counts")
+    counts = write_and_read(spark, with_terms(tokens, terms).groupBy("term").count(), "term_counts")
     placed = windows.select("item_id", "window", F.posexplode("window").alias("offset", "term")).join(counts, "term", "left")
     by_rarity = Window.partitionBy("item_id", "window").orderBy(F.coalesce("count", F.lit(0)), "term")
     distinct = F.size(F.array_distinct("window"))
     complete = placed.withColumn("rank", F.dense_rank().over(by_rarity)).where(F.col("rank") <= distinct - F.ceil(near * distinct) + 1).where("count > 0")
     lookups = write_and_read(spark, complete.select("term", "offset", "item_id", "window"), "lookups")
-    postings = write_and_read(spark, postings_of(docs, lookups.select("term").distinct(), n), "postings")
+    postings = write_and_read(spark, postings_of(docs, write_and_read(spark, lookups.select("term").distinct(), "lookup_terms"), n), "postings")
     found = postings.join(lookups, "term").withColumn("start", F.col("at") - F.col("offset")).where(F.col("start") >= 0)
     there = F.slice("around", F.greatest(F.col("start") - F.col("begin") + 1, F.lit(1)), F.size("window"))
     shared = F.size(F.array_intersect(there, "window")) >= near * F.size(F.array_distinct("window"))
@@ -110,9 +113,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW) -> Dat
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW) -> DataFrame:
-    """The rows of ``docs`` that hold no window of the benchmark, with all their columns."""
+    """The rows of ``docs`` that hold no window of the benchmark, with all their columns.
+
+    As near matches don't count here, only the rarest word of each window is looked up. Null and
+    empty texts stay; repeated rows stay or go together; an empty benchmark removes nothing.
+    """
     name, other = unused_name(docs, "key1"), unused_name(docs, "key2")
-    hit = matches(docs.select("doc_id", "text"), benchmark, n).where("kind = 'exact'").select("key1", "key2").distinct().toDF("_key1", "_key2")
+    hit = matches(docs.select("doc_id", "text"), benchmark, n, near=1).where("kind = 'exact'").select("key1", "key2").distinct().toDF("_key1", "_key2")
     named = docs.withColumns({name: F.xxhash64("text"), other: F.xxhash64(F.lit(1), F.col("text"))})
     return named.join(hit, (named[name] == hit["_key1"]) & (named[other] == hit["_key2"]), "left_anti").drop(name, other)
 

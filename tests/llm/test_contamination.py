@@ -5,6 +5,7 @@ import itertools
 import random
 import re
 
+from rakecast.llm import contamination as module
 from rakecast.llm.contamination import clean_documents, contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -65,3 +66,17 @@ def test_near_matches_whichever_words_are_changed(spark):
     bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     got = {r.doc_id: (r.n_hit, r.n_near) for r in contamination(docs, bench).collect()}
     assert got == {i: (0, int(len(c) < 3)) for i, c in enumerate(changed)}
+
+
+def test_a_benchmark_sent_in_parts_finds_the_same(spark, monkeypatch):
+    rng = random.Random(5)
+    text = lambda n: " ".join(f"w{rng.randrange(60)}" for _ in range(n))
+    items = [(i, text(15)) for i in range(4)]
+    long = text(20_000) + " " + items[0][1] + " " + text(20_000)
+    rows = [(0, long), (1, text(30)), (2, "x " + items[2][1][4:])] + [(3, items[1][1])] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    monkeypatch.setattr(module, "BROADCAST_BYTES", 1000)
+    got = sorted((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in contamination(docs, bench).collect())
+    assert got == sorted((i, *brute_force(t, items, 10)) for i, t in rows)
+    assert [r.doc_id for r in clean_documents(docs, bench).collect()] == [1]
