@@ -120,6 +120,7 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW) -> D
     """
     name, other = unused_name(docs, "key1"), unused_name(docs, "key2")
     hit = matches(docs.select("doc_id", "text"), benchmark, n, near=1).where("kind = 'exact'").select("key1", "key2").distinct().toDF("_key1", "_key2")
+    hit = write_and_read(docs.sparkSession, hit, "hit_texts")  # of known size, so that few hits leave the documents unshuffled
     named = docs.withColumns({name: F.xxhash64("text"), other: F.xxhash64(F.lit(1), F.col("text"))})
     return named.join(hit, (named[name] == hit["_key1"]) & (named[other] == hit["_key2"]), "left_anti").drop(name, other)
 
