@@ -1,9 +1,9 @@
 """Streams that correct themselves: demands that change after they were counted, and two streams joined.
 
 * ``start_demand_changes`` keeps daily demand and met right while demands are corrected, met later,
-  moved or withdrawn. Its state holds, for each demand, the newest change seen and what it added to
-  the daily sums. A newer change takes that back and adds its own; an older or repeated one adds
-  nothing, so order and repetition of changes don't matter.
+  moved or withdrawn. Every batch first stores its changes, then compares them with those of earlier
+  batches: where a demand has a newer one, the sums lose what the old one had added and gain its own.
+  An older or repeated change adds nothing, so order and repetition of changes don't matter.
 * ``start_extract`` joins a stream of headers to a stream of legs. Either side waits in the state for
   the other, however long that takes, so the state holds all rows that pass the filters.
 
@@ -12,25 +12,19 @@ Both write through the batch tables of ``flows``: a replayed batch replaces its
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rakecast import schemas
 from rakecast.operators import extract as ex
-from rakecast.session import ship_package
 from rakecast.streaming.flows import start_query, store_batch, stored_since_merge
 
 #: A header row with the number of its change; a withdrawn demand no longer counts.
 CHANGES = StructType([*schemas.HEADER.fields]).add("change", "integer").add("withdrawn", "boolean")
-COUNTED = "change int, station string, raised int, met int, qty bigint"
-MOVES = "demand_id string, station string, day int, demand bigint, met bigint, n int"
+COUNTED_SCHEMA = "demand_id string, change int, station string, raised date, met date, qty bigint"
 SUMS_SCHEMA = "station string, day date, demand bigint, met bigint, n bigint"
-NO_DAY = -(1 << 31)
 
 
 def legs_per_demand(legs: DataFrame, stations: DataFrame) -> DataFrame:
@@ -38,57 +32,60 @@ def legs_per_demand(legs: DataFrame, stations: DataFrame) -> DataFrame:
     return ex.join_destination(legs.select("demand_id", "dest_code"), stations).groupBy("demand_id").agg(F.count("*").alias("legs"))
 
 
-def moves(key: tuple, changes: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """What the changes of one demand take from the daily sums and add to them."""
-    old = new = state.get if state.exists else None
-    for rows in changes:
-        for row in rows[["change", "station", "raised", "met", "qty"]].itertuples(index=False, name=None):
-            if new is None or row[0] > new[0]:
-                new = (int(row[0]), row[1], int(row[2]), int(row[3]), int(row[4]))
-    if new is old:
-        return
-    state.update(new)
-    out = []
-    for sign, counted in ((-1, old), (1, new)):
-        if counted is not None and counted[1] is not None:
-            _, station, raised, met, qty = counted
-            out.append((key[0], station, raised, sign * qty, 0, sign))
-            if met != NO_DAY:
-                out.append((key[0], station, met, 0, sign * qty, sign))
-    if out:
-        yield pd.DataFrame(out, columns=["demand_id", "station", "day", "demand", "met", "n"])
+def version() -> Column:
+    """A stored change, so that the greatest is a demand's highest change; of equal ones that of the earliest batch."""
+    return F.struct("change", (-F.col("batch_id")).alias("age"), "station", "raised", "met", "qty")
+
+
+def newest_changes(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("demand_id").agg(F.max(version()).alias("new")).select("demand_id", "new.*").drop("age")
+
+
+def moves(stored: DataFrame, batch_id: int, leg_counts: DataFrame) -> DataFrame:
+    """What the changes of a batch take from the daily sums and add to them; ``stored`` has these and all earlier ones."""
+    touched = stored.where(F.col("batch_id") == batch_id).select("demand_id")
+    before = F.when(F.col("batch_id") < batch_id, version())
+    versions = stored.join(touched, "demand_id", "left_semi").groupBy("demand_id").agg(F.max(before).alias("old"), F.max(version()).alias("new"))
+    replaced = versions.where((F.col("new.age") == -batch_id) & F.coalesce("old.station", "new.station").isNotNull())
+
+    def move(which: str, day: str, sign: int) -> Column:
+        qty, none = sign * F.col(f"{which}.qty"), F.lit(0).cast("bigint")
+        demand, met = (qty, none) if day == "raised" else (none, qty)
+        return F.struct(F.col(f"{which}.station").alias("station"), F.col(f"{which}.{day}").alias("day"),
+                        demand.alias("demand"), met.alias("met"), F.lit(sign).alias("n"))
+
+    each = F.inline(F.array(*[move(which, day, sign) for which, sign in (("old", -1), ("new", 1)) for day in ("raised", "met")]))
+    moved = replaced.join(leg_counts, "demand_id").select("legs", each).where("station is not null and day is not null")
+    return moved.select("station", "day", *[(F.col(c) * F.col("legs")).alias(c) for c in ("demand", "met", "n")])
 
 
 def summed(stored: DataFrame) -> DataFrame:
     return stored.groupBy("station", "day").agg(*[F.sum(c).alias(c) for c in ("demand", "met", "n")])
 
 
-def start_demand_changes(changes: DataFrame, leg_counts: DataFrame, stations: DataFrame, table: str, checkpoint: str, start, end, as_of,
+def start_demand_changes(changes: DataFrame, leg_counts: DataFrame, stations: DataFrame, folder: str, checkpoint: str, start, end, as_of,
                          once: bool = True, commodities: tuple[str, ...] = ("CEMT",)) -> StreamingQuery:
     """Daily demand and met per station, kept right as ``changes`` (CHANGES) stream in; of a demand only the highest change counts.
 
     ``leg_counts`` is a stored table of ``legs_per_demand``. A change that the extract leaves out, or
     that withdraws its demand, takes the place of an older one all the same.
     """
-    ship_package(changes.sparkSession)
-    day = lambda c: F.coalesce(F.unix_date(F.to_date(c)), F.lit(NO_DAY))
     counts = ~F.col("withdrawn") & ex.on_gauge() & ex.raised_between(start, end) & ex.unexpired(as_of) & F.col("commodity").isin(*commodities)
     known = ex.join_origin(changes, stations, "left").select(
-        "demand_id", "change", F.when(counts, F.col("station")).alias("station"), day("raised_at").alias("raised"),
-        day("met_at").alias("met"), F.coalesce("qty", F.lit(0)).cast("bigint").alias("qty"))
-    moved = known.groupBy("demand_id").applyInPandasWithState(moves, MOVES, COUNTED, "append", "NoTimeout")
+        "demand_id", "change", F.when(counts, F.col("station")).alias("station"), F.to_date("raised_at").alias("raised"),
+        F.to_date("met_at").alias("met"), F.coalesce("qty", F.lit(0)).cast("bigint").alias("qty"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(leg_counts, "demand_id").select("station", F.date_from_unix_date("day").alias("day"),
-                                                          *[(F.col(c) * F.col("legs")).alias(c) for c in ("demand", "met", "n")])
-        store_batch(summed(rows), table, batch_id, SUMS_SCHEMA, summed)
+        store_batch(batch, f"{folder}/changes", batch_id, COUNTED_SCHEMA, newest_changes)
+        stored = stored_since_merge(batch.sparkSession, f"{folder}/changes", COUNTED_SCHEMA, batch_id)
+        store_batch(summed(moves(stored, batch_id, leg_counts)), f"{folder}/sums", batch_id, SUMS_SCHEMA, summed)
 
-    return start_query(moved, checkpoint, once, "demand_changes", store)
+    return start_query(known, checkpoint, once, "demand_changes", store)
 
 
-def current_sums(spark: SparkSession, table: str) -> DataFrame:
+def current_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Daily demand and met as all changes so far leave them; days that no demand counts for any more have no row."""
-    return summed(stored_since_merge(spark, table, SUMS_SCHEMA)).where("n > 0").drop("n")
+    return summed(stored_since_merge(spark, f"{folder}/sums", SUMS_SCHEMA)).where("n > 0").drop("n")
 
 
 def start_extract(headers: DataFrame, legs: DataFrame, stations: DataFrame, out: str, checkpoint: str, start, end, as_of,

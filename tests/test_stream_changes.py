@@ -3,6 +3,9 @@
 import datetime as dt
 import itertools
 import random
+import time
+
+from pyspark.sql import functions as F
 
 from rakecast import schemas
 from rakecast.operators import extract as ex
@@ -49,6 +52,22 @@ def test_corrections_in_any_order(spark, tmp_path):
     assert got == sorted(map(tuple, batch.collect())) and {r[0] for r in got} == {"Z/Y/B"}
 
 
+def test_many_demands_take_little_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(flows, "MERGE_EVERY", 1)
+    n, folders = 90_000, [str(tmp_path / name) for name in ("sums", "cp")]
+    stations, legs = tables(spark)[0], spark.range(n).select(F.format_string("D%d", "id").alias("demand_id"), F.lit(2).cast("bigint").alias("legs"))
+    one = spark.createDataFrame([(*header(0, D(2020, 5, 1), D(2020, 5, 2)), 1, False)], ch.CHANGES).drop("demand_id", "change", "withdrawn")
+    began = time.monotonic()
+    for change, withdrawn in ((1, False), (2, True)):
+        rows = legs.where("crc32(demand_id) % 3 = 0") if withdrawn else legs
+        rows = rows.drop("legs").crossJoin(one).withColumns({"change": F.lit(change), "withdrawn": F.lit(withdrawn)})
+        rows.write.mode("append").parquet(str(tmp_path / "in"))
+        ch.start_demand_changes(flows.read_stream(spark, str(tmp_path / "in"), ch.CHANGES), legs, stations, *folders, *SPAN).awaitTermination()
+    left = 2 * 5 * legs.where("crc32(demand_id) % 3 != 0").count()
+    assert sorted(map(tuple, ch.current_sums(spark, folders[0]).collect())) == [("Z/Y/A", D(2020, 5, 1).date(), left, 0), ("Z/Y/A", D(2020, 5, 2).date(), 0, left)]
+    assert time.monotonic() - began < 60
+
+
 def test_headers_and_legs_wait_for_each_other(spark, tmp_path):
     headers = [header(n, D(2020, 3, 1 + n % 20), gauge=1 + (n % 9 == 0)) for n in range(50)]
     stations, legs = tables(spark)
