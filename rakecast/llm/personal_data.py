@@ -35,8 +35,11 @@ PROPOSED = {
 }
 HINTS = r"(?i)mail|phone|tel|fax|call|mobil|card|visa|account|iban|contact|ssn|address"
 FEATURES = ["length", "digits", "letters", "gaps", "dots", "plus", "at", "luhn", "longest", "spaced", "hint"]
-SAMPLE = 20_000
 PRECISION = 0.98
+#: An example weighs as much as one of so many proposals, so that a large table doesn't outweigh the examples.
+BALANCE = 20_000
+#: So many examples, or proposals of their weight, make a leaf at least.
+LEAF = 10
 #: The cutoff must be borne out by so many held-back rows at least.
 FEWEST = 30
 #: Made-up examples as (label, text before, format): # stands for a digit. EXAMPLES rows are made of each.
@@ -151,22 +154,27 @@ def examples(spark: SparkSession) -> DataFrame:
 def choose(candidates: DataFrame) -> DataFrame:
     """The proposals worth adding, from ``candidates`` (row, start, end, known and FEATURES).
 
-    known is whether a proposal overlaps a checked find. At most SAMPLE proposals, picked by a hash,
-    and the examples are learned from; a third of these only set the cutoff. Nothing is added where
-    no cutoff has the wanted precision.
+    known is whether a proposal overlaps a checked find. All proposals and the examples are learned
+    from; a third of these only set the cutoff. Proposals with the same features are counted and
+    weighed as one row. Nothing is added where no cutoff has the wanted precision.
     """
     as_vector = VectorAssembler(inputCols=FEATURES, outputCol="features").transform
-    drawn = candidates.withColumn("order", F.xxhash64("row", "start", "end")).orderBy("order").limit(SAMPLE)
-    sample = as_vector(drawn.select(F.col("known").cast("double").alias("label"), "order", *FEATURES).unionByName(examples(candidates.sparkSession)))
-    held = F.pmod("order", F.lit(3)) == 0
-    sample = write_and_read(candidates.sparkSession, sample.select("features", "label", held.alias("held")), "labelled_spans")
-    model = GBTClassifier(maxIter=8, maxDepth=3, minInstancesPerNode=10, seed=1).fit(sample.where("not held"))
+    third = lambda order: (F.pmod(order, F.lit(3)) == 0).alias("held")
+    unit = max(1.0, candidates.count() / BALANCE)
+    counted = candidates.groupBy(F.col("known").cast("double").alias("label"), third(F.xxhash64("row", "start", "end")), *FEATURES).agg(F.count("*").alias("n"))
+    made_up = examples(candidates.sparkSession).select("label", third(F.col("order")), *FEATURES, F.lit(1).cast("bigint").alias("n"), F.lit(unit).alias("weight"))
+    labelled = as_vector(counted.withColumn("weight", F.col("n").cast("double")).unionByName(made_up)).drop(*FEATURES)
+    labelled = write_and_read(candidates.sparkSession, labelled, "labelled_spans")
+    learned = labelled.where("not held")
+    smallest = LEAF * unit / learned.agg(F.sum("weight")).first()[0]
+    model = GBTClassifier(maxIter=8, maxDepth=3, weightCol="weight", minWeightFractionPerNode=smallest, seed=1).fit(learned)
     chance = F.round(vector_to_array("probability")[1], 3)
-    scored = model.transform(sample.where("held")).groupBy(chance.alias("chance")).agg(F.sum("label").alias("good"), F.count("*").alias("n"))
-    cutoff, good, n = 2.0, 0.0, 0
+    scored = model.transform(labelled.where("held")).groupBy(chance.alias("chance")).agg(
+        F.sum(F.col("label") * F.col("weight")).alias("good"), F.sum("weight").alias("weight"), F.sum("n").alias("n"))
+    cutoff, good, weight, n = 2.0, 0.0, 0.0, 0
     for r in scored.orderBy(F.desc("chance")).collect():
-        good, n = good + r.good, n + r.n
-        if n >= FEWEST and good >= PRECISION * n:
+        good, weight, n = good + r.good, weight + r.weight, n + r.n
+        if n >= FEWEST and good >= PRECISION * weight:
             cutoff = r.chance
     return model.transform(as_vector(candidates.where("not known"))).where(chance >= cutoff)
 

@@ -3,7 +3,9 @@
 import random
 import re
 
-from rakecast.llm.personal_data import KINDS, merged, personal_spans, with_known
+from pyspark.sql import functions as F
+
+from rakecast.llm.personal_data import FEATURES, KINDS, choose, merged, personal_spans, with_known
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -84,3 +86,14 @@ def test_trees_judge_tables_without_any_checked_find(spark):
     rows = ["you may write to kim.lee4 [at] mail.example3.com today", "see version 2.11.402-17 of it", None, "no numbers", "room 1234567 - 12"]
     got = {r.doc_id: r.spans for r in personal_spans(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()}
     assert [len(got[k]) for k in range(5)] == [1, 0, 0, 0, 0] and got[0][0].start == 17
+
+
+def test_all_proposals_are_learned_from(spark):
+    # every proposal of the one format has a higher hash than any of the other, so that the lowest hashes tell nothing of it
+    spans = spark.range(80_000).select(F.col("id").alias("row"), F.lit(0).alias("start"), F.lit(9).alias("end"))
+    spans = spans.withColumn("late", F.xxhash64("row", "start", "end") > 0).withColumn("known", F.expr("late and row % 200 > 0"))
+    measured = {**dict.fromkeys(FEATURES, 0), "length": 9, "digits": 9, "longest": 9, "spaced": 1}
+    late = {**measured, "length": 12, "dots": 3, "longest": 3}
+    candidates = spans.select("*", *[F.when(F.col("late"), float(late[n])).otherwise(float(measured[n])).alias(n) for n in FEATURES])
+    added = {r.row for r in choose(candidates).collect()}
+    assert added == {r.row for r in spans.where("late and not known").collect()} and len(added) > 100
