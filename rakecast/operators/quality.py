duplicate_extract_rows: shuffle a digest of each row instead of its text

Symptom: Finding repeated rows of the flat demand file shuffled 100 MB for 25 MB of Parquet.
Evidence: The rows are grouped by all thirteen text columns, and nearly all rows differ, so the whole text of each row was sent.
Fix: Group by the key columns and the SHA-256 of the other columns, with their lengths in front so that null, empty and shifted text stay apart.
Effect: at 1 GB of input CPU 149 -> 140 s, shuffle 0.97 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 498 -> 359 s, shuffle 5.88 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 638 -> 269 MB; with hot keys, at 1 GB of input CPU 156 -> 129 s, shuffle 0.96 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -19,12 +19,16 @@ def parse_days(text: DataFrame) -> DataFrame:
                        day_of(F.col("met_at")).alias("met_day"))
 
 
-def duplicate_rows(df: DataFrame, key: list[str]) -> DataFrame:
-    """Keys having a full row that occurs at least twice, with the largest copy count.
+def duplicate_rows(text: DataFrame, key: list[str]) -> DataFrame:
+    """Keys having a full row of text that occurs at least twice, with the largest copy count.
 
-    Grouping on every column treats nulls as equal, as required for row identity.
+    Next to its key, a row is told apart by the SHA-256 of its other columns, which is much shorter to shuffle.
+    Their lengths come first (-1 for null), so that neither null and empty text nor shifted text count as equal.
     """
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    rest = [c for c in text.columns if c not in key]
+    lengths = [F.coalesce(F.octet_length(c), F.lit(-1)).cast("string") for c in rest]
+    row = F.unhex(F.sha2(F.concat_ws(" ", *lengths, *rest), 256))
+    copies = text.groupBy(*key, row.alias("row")).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return copies.groupBy(*key).agg(F.max("copies").alias("copies"))
 
 
