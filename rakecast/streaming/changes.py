@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from rakecast import schemas
 from rakecast.operators import extract as ex
-from rakecast.streaming.flows import start_query, store_batch, stored_since_merge
+from rakecast.streaming.flows import start_query, store_batch, stored_in, stored_since_merge
 
 #: A header row with the number of its change; a withdrawn demand no longer counts.
 CHANGES = StructType([*schemas.HEADER.fields]).add("change", "integer").add("withdrawn", "boolean")
@@ -41,9 +41,9 @@ def newest_changes(stored: DataFrame) -> DataFrame:
     return stored.groupBy("demand_id").agg(F.max(version()).alias("new")).select("demand_id", "new.*").drop("age")
 
 
-def moves(stored: DataFrame, batch_id: int, leg_counts: DataFrame) -> DataFrame:
-    """What the changes of a batch take from the daily sums and add to them; ``stored`` has these and all earlier ones."""
-    touched = stored.where(F.col("batch_id") == batch_id).select("demand_id")
+def moves(stored: DataFrame, changed: DataFrame, batch_id: int, leg_counts: DataFrame) -> DataFrame:
+    """What the changes of a batch, ``changed``, take from the daily sums and add to them; ``stored`` has these and all earlier ones."""
+    touched = changed.select("demand_id")
     before = F.when(F.col("batch_id") < batch_id, version())
     versions = stored.join(touched, "demand_id", "left_semi").groupBy("demand_id").agg(F.max(before).alias("old"), F.max(version()).alias("new"))
     replaced = versions.where((F.col("new.age") == -batch_id) & F.coalesce("old.station", "new.station").isNotNull())
@@ -77,8 +77,8 @@ def start_demand_changes(changes: DataFrame, leg_counts: DataFrame, stations: Da
 
     def store(batch: DataFrame, batch_id: int) -> None:
         store_batch(batch, f"{folder}/changes", batch_id, COUNTED_SCHEMA, newest_changes)
-        stored = stored_since_merge(batch.sparkSession, f"{folder}/changes", COUNTED_SCHEMA, batch_id)
-        store_batch(summed(moves(stored, batch_id, leg_counts)), f"{folder}/sums", batch_id, SUMS_SCHEMA, summed)
+        stored, changed = (read(batch.sparkSession, f"{folder}/changes", COUNTED_SCHEMA, batch_id) for read in (stored_since_merge, stored_in))
+        store_batch(summed(moves(stored, changed, batch_id, leg_counts)), f"{folder}/sums", batch_id, SUMS_SCHEMA, summed)
 
     return start_query(known, checkpoint, once, "demand_changes", store)
 

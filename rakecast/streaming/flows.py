@@ -23,6 +23,7 @@ partitions are no longer read and may be deleted.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -53,15 +54,32 @@ def _write(df: DataFrame, path: str, batch_id: int, merged: bool) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("merged", "batch_id").parquet(path))
 
 
+def _stored_parts(spark: SparkSession, path: str, schema: str, choose: Callable[[set[tuple[int, bool]]], set[tuple[int, bool]]]) -> DataFrame:
+    """The rows of some parts of a stored table; a part is what a batch stored or, if true, what it merged.
+
+    Only the chosen folders are opened, so Spark plans joins by what is read and not by the size of the whole table.
+    """
+    reader = spark.read.schema(f"{schema}, merged boolean, batch_id long").option("basePath", path)
+    table = reader.parquet(path)
+    folders = [re.search(r"merged=(true|false)/batch_id=(\d+)/[^/]+$", file) for file in table.inputFiles()]
+    parts = choose({(int(f[2]), f[1] == "true") for f in folders})
+    return reader.parquet(*[f"{path}/merged={str(merged).lower()}/batch_id={k}" for k, merged in sorted(parts)]) if parts else table.where("false")
+
+
 def stored_since_merge(spark: SparkSession, path: str, schema: str, batch_id: int | None = None) -> DataFrame:
     """The rows of the last merge and of the batches after it, as they stood in ``batch_id`` (default: now)."""
-    stored = spark.read.schema(f"{schema}, merged boolean, batch_id long").parquet(path)
-    if batch_id is not None:
-        stored = stored.where((F.col("batch_id") < batch_id) | ((F.col("batch_id") == batch_id) & ~F.col("merged")))
-    last = stored.where("merged").agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return stored
-    return stored.where((F.col("merged") & (F.col("batch_id") == last)) | (~F.col("merged") & (F.col("batch_id") > last)))
+
+    def since_merge(parts: set[tuple[int, bool]]) -> set[tuple[int, bool]]:
+        known = {part for part in parts if batch_id is None or part <= (batch_id, False)}
+        last = max((k for k, merged in known if merged), default=-1)
+        return {(k, merged) for k, merged in known if k > last or (k == last and merged)}
+
+    return _stored_parts(spark, path, schema, since_merge)
+
+
+def stored_in(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """The rows that a batch stored itself."""
+    return _stored_parts(spark, path, schema, lambda parts: parts & {(batch_id, False)})
 
 
 def latest(stored: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import random
+import re
 import time
 
 from pyspark.sql import functions as F
@@ -52,6 +53,30 @@ def test_corrections_in_any_order(spark, tmp_path):
     assert got == sorted(map(tuple, batch.collect())) and {r[0] for r in got} == {"Z/Y/B"}
 
 
+def test_a_small_batch_does_not_shuffle_all_earlier_changes(spark, tmp_path):
+    table, day, other = str(tmp_path / "changes"), dt.date(2020, 5, 1), dt.date(2020, 5, 2)
+    ids = spark.range(20_000).select(F.format_string("D%d", "id").alias("demand_id"))
+    history = ids.select("demand_id", F.lit(1).alias("change"), F.lit("A").alias("station"), F.lit(day).alias("raised"),
+                         F.lit(None).cast("date").alias("met"), F.lit(5).cast("bigint").alias("qty"))
+    # moved, twice in the batch; repeated; without an id; new without legs; new with legs
+    batch = [("D1", 2, "B", other, None, 7), ("D1", 2, "B", other, None, 7), ("D2", 1, "A", day, None, 5),
+             (None, 1, "A", day, None, 1), ("none", 1, "A", day, None, 1), ("new", 1, "A", other, other, None)]
+    for k, rows in enumerate((history, spark.createDataFrame(batch, ch.COUNTED_SCHEMA).fillna(0, "qty"))):
+        flows.store_batch(rows, table, k, ch.COUNTED_SCHEMA, ch.newest_changes)
+    ids.union(spark.createDataFrame([("new",)], "demand_id string")).withColumn("legs", F.lit(2).cast("bigint")).write.parquet(str(tmp_path / "legs"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        stored, changed = (read(spark, table, ch.COUNTED_SCHEMA, 1) for read in (flows.stored_since_merge, flows.stored_in))
+        moved = ch.moves(stored, changed, 1, spark.read.parquet(str(tmp_path / "legs")))
+        plan = moved._jdf.queryExecution().executedPlan().toString()
+        got = sorted(map(tuple, moved.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", plan)
+    assert got == [("A", day, -10, 0, -2), ("A", other, 0, 0, 2), ("A", other, 0, 0, 2), ("B", other, 14, 0, 2)]
+
+
 def test_many_demands_take_little_time(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(flows, "MERGE_EVERY", 1)
     n, folders = 90_000, [str(tmp_path / name) for name in ("sums", "cp")]

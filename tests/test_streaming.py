@@ -89,3 +89,21 @@ def test_merged_tables_stay_right_and_small(spark, tmp_path, monkeypatch):
     for path, schema in ((table, flows.FLOWS_SCHEMA), (f"{out}/deltas", flows.FLOWS_SCHEMA), (f"{out}/backlog", flows.BACKLOG_SCHEMA)):
         read = flows.stored_since_merge(spark, path, schema).select("merged", "batch_id").distinct().collect()
         assert len([r for r in read if r.merged]) == 1 and len(read) <= 2
+
+
+def test_merges_are_found_by_their_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(flows, "MERGE_EVERY", 2)
+    path, day = str(tmp_path / "a table"), dt.date(2020, 5, 1)
+    row = lambda k: spark.createDataFrame([("A", day, 1, k)] if k != 3 else [], flows.FLOWS_SCHEMA)  # batch 3 has no rows
+    for k in range(5):
+        flows.store_batch(row(k), path, k, flows.FLOWS_SCHEMA, flows.total)
+    spark.sparkContext.setJobGroup("reading", "reading")
+    try:
+        read = {k: flows.stored_since_merge(spark, path, flows.FLOWS_SCHEMA, k) for k in (None, 4, 3, 1, 0)}
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("reading")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    parts = {k: sorted((r.batch_id, r.merged, r.met) for r in rows.collect()) for k, rows in read.items()}
+    assert parts[None] == parts[4] == [(3, True, 3), (4, False, 4)]
+    assert parts[3] == [(1, True, 1), (2, False, 2)] and parts[1] == [(0, False, 0), (1, False, 1)] and parts[0] == [(0, False, 0)]
+    assert flows.stored_in(spark, path, flows.FLOWS_SCHEMA, 3).count() == 0
